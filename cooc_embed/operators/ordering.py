@@ -59,3 +59,17 @@ def dense_index(
 ) -> tuple[DataFrame, int]:
     """Number the rows 0, 1, ... in ``order``; returns the DataFrame and the row count."""
     return running_offsets(df, order, F.lit(1), out_col, partitions)
+
+
+def place_within(
+    df: DataFrame, group: str, order: list[Column | str], out_col: str = "place", partitions: int | None = None
+) -> DataFrame:
+    """Add ``out_col``: the 0-based place of each row within its ``group`` in ``order``.
+
+    Works for groups of any size: rows get a global dense index in
+    (group, *order) and each group's first index is subtracted, so no group is
+    ever sorted inside a single task.
+    """
+    indexed, _ = dense_index(df, [group, *order], "_idx", partitions)
+    firsts = indexed.groupBy(group).agg(F.min("_idx").alias("_first"))
+    return indexed.join(firsts, group).withColumn(out_col, F.col("_idx") - F.col("_first")).drop("_idx", "_first")

@@ -143,3 +143,14 @@ def load_questions(analogy_questions: DataFrame) -> DataFrame:
         cond = F.col(c).isNull() | (F.col(c) == "")
         bad = cond if bad is None else (bad | cond)
     return norm.withColumn("status", F.when(bad, F.lit("invalid")).otherwise(F.lit("ok")))
+
+
+def load_all_checkpoints(saved_vectors: DataFrame, train_runs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Kept model rows of every run at once: (run_id, word_id, word, vector, bias).
+
+    The same checks as :func:`load_checkpoint`, each row against its own run.
+    """
+    runs = train_runs.select("run_id", F.col("dim").alias("_dim"))
+    tagged = saved_vectors.join(F.broadcast(runs), "run_id").join(vocab, "word_id")
+    ok = (F.size("vector") == F.col("_dim")) & all_finite(F.col("vector")) & is_finite(F.col("bias"))
+    return tagged.where(ok).select("run_id", "word_id", "word", "vector", "bias")
