@@ -1,8 +1,8 @@
 """Vector arithmetic on array<double> columns.
 
-When the dimension is known the sums are unrolled into plain arithmetic, which
-Spark compiles with whole-stage code generation; otherwise higher-order array
-functions are used.
+Short vectors (up to ``UNROLL_LIMIT`` entries) are unrolled into plain
+arithmetic; longer ones use higher-order array functions, because a long
+unrolled sum makes a generated method too large for the JIT compiler.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNROLL_LIMIT = 8
+
 
 def dot(a: Column, b: Column, dim: int | None = None) -> Column:
-    if dim:
+    if dim and dim <= UNROLL_LIMIT:
         return reduce(add, [a[k] * b[k] for k in range(dim)])
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
@@ -36,7 +38,7 @@ def cosine_distance(
 
 def scale(a: Column, s: Column, dim: int | None = None) -> Column:
     """s * a, element-wise."""
-    if dim:
+    if dim and dim <= UNROLL_LIMIT:
         return F.array(*[a[k] * s for k in range(dim)])
     return F.transform(a, lambda v: v * s)
 

@@ -73,3 +73,42 @@ def place_within(
     indexed, _ = dense_index(df, [group, *order], "_idx", partitions)
     firsts = indexed.groupBy(group).agg(F.min("_idx").alias("_first"))
     return indexed.join(firsts, group).withColumn(out_col, F.col("_idx") - F.col("_first")).drop("_idx", "_first")
+
+
+_RUNNING = {"min": F.min, "max": F.max, "sum": F.sum}
+
+
+def grouped_running(
+    df: DataFrame,
+    group: list[str],
+    order: list[Column | str],
+    value: str,
+    fn: str,
+    out_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: ``fn`` (min, max or sum) of ``value`` over the rows of the
+    same group that come before this row in ``order`` (null for the first row).
+
+    Groups may be arbitrarily large: the table is range-partitioned on
+    (group, order), each partition aggregates its own slice, and a table with
+    one row per (partition, group) carries the results of earlier partitions.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    agg = _RUNNING[fn]
+    ranged = cut(df.repartitionByRange(n_parts, *group, *order).withColumn("_part", F.spark_partition_id()))
+    per_part = ranged.groupBy("_part", *group).agg(agg(value).alias("_pv"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_part.select("_part", *group, agg("_pv").over(earlier).alias("_prior"))
+    sort_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    local = Window.partitionBy("_part", *group).orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = ranged.withColumn("_local", agg(value).over(local)).join(prior, ["_part", *group], "left")
+    if fn == "sum":
+        combined = F.when(
+            F.col("_local").isNull() & F.col("_prior").isNull(), F.lit(None)
+        ).otherwise(F.coalesce("_local", F.lit(0)) + F.coalesce("_prior", F.lit(0)))
+    else:
+        pick = F.least if fn == "min" else F.greatest
+        combined = pick("_local", "_prior")
+    return with_local.withColumn(out_col, combined).drop("_part", "_local", "_prior")

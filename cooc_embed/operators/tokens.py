@@ -39,7 +39,9 @@ def explode_tokens(lines: DataFrame) -> DataFrame:
 def positioned_tokens(lines: DataFrame, starts: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """(pos, token, *extra) for every token; ``starts`` from :func:`line_starts`."""
     extra = extra or []
-    joined = lines.select(*KEY, "line").join(starts.select(*KEY, "start", *extra), KEY)
+    joined = lines.select(*KEY, "line").join(
+        starts.select(*KEY, "start", *[c for c in extra if c not in KEY]), KEY
+    )
     return joined.select(
         "start", *extra, F.posexplode(token_array("line")).alias("idx", "token")
     ).select((F.col("start") + F.col("idx")).alias("pos"), "token", *extra)

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from cooc_embed.functions.vectors import all_finite, cosine_distance, is_finite
 from cooc_embed.operators import evaluation as ev
+from cooc_embed.operators import training as tr
 from cooc_embed.operators.ordering import place_within
+from cooc_embed.plans.corpus import CorpusCount
 from cooc_embed.plans.saved_inputs import SavedInputs
+from cooc_embed.plans.training import DEFAULTS, history_frame
+from cooc_embed.sources.tables import read_table
 from cooc_embed.sources.saved import QUESTION_WORDS, missing_words
 from cooc_embed.workspace import cut, new_output_dir, write_table
 
@@ -265,3 +269,31 @@ def checkpoint_drift(spark: SparkSession, data_dir: str, before: int = 12, after
         cosine_distance(F.col("v0"), F.col("v1")).alias("distance"),
         (F.col("b1") - F.col("b0")).alias("bias_change"),
     )
+
+
+def corpus_to_analogies(
+    spark: SparkSession,
+    data_dir: str,
+    min_count: int = 5,
+    window: int = 15,
+    out_dir: str | None = None,
+    **params,
+) -> DataFrame:
+    """End to end: count the lines, train on the new matrix, score the questions.
+
+    Writes the vocabulary, the matrix, the model and the report below one run
+    folder.  Training follows the saved-matrix job (seeded start, keyed batches,
+    step 0.1) with the ids of the new vocabulary; words in no cell keep their
+    starting vectors and remain candidates.
+    """
+    out_dir = out_dir or new_output_dir(spark, "corpus_to_analogies")
+    job = CorpusCount(read_table(spark, data_dir, "corpus_lines"), min_count=min_count, window=window)
+    vocab, matrix, _ = job.write(out_dir)
+    train_params = DEFAULTS.with_(**params)
+    start = tr.init_model(vocab.select("word_id", "word"), train_params.dim, train_params.seed)
+    model, history, _ = tr.train(matrix, start, train_params)
+    model = write_table(model.select("word_id", "word", "vector", "bias"), f"{out_dir}/model")
+    write_table(history_frame(spark, history, job.vocab_size), f"{out_dir}/history")
+    inputs = SavedInputs(spark, data_dir)
+    report = Evaluation(inputs, model, inputs.questions(), train_params.dim).report()
+    return write_table(report, f"{out_dir}/report")

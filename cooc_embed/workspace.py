@@ -38,13 +38,17 @@ def new_output_dir(spark: SparkSession, job: str, root: str | None = None) -> st
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage.
+    """Materialise ``df`` as Parquet in the checkpoint folder and read it back.
 
     Used wherever a result is read more than once or a loop would otherwise grow
-    its plan; the checkpoint survives the loss of executors.
+    its plan.  The table is computed once (an eager RDD checkpoint would compute
+    it twice unless cached), lives on the shared checkpoint folder, and so
+    survives the loss of executors.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
