@@ -25,9 +25,11 @@ TOP_K = 10
 class Evaluation:
     """Questions resolved against one model's word vectors."""
 
-    def __init__(self, inputs: SavedInputs, model: DataFrame, questions: DataFrame | None = None, dim: int = 50):
+    def __init__(
+        self, inputs: SavedInputs | None, model: DataFrame, questions: DataFrame | None = None, dim: int = 50
+    ):
         self.inputs = inputs
-        self.spark = inputs.spark
+        self.spark = model.sparkSession
         self.model = model
         self.dim = dim
         self._questions = questions
