@@ -95,3 +95,31 @@ SELECT count(*) AS pairs,
        count(*) FILTER (WHERE file_a <> file_b) AS cross_file
 FROM pairs
 """
+
+GROWTH_SQL = r"""
+WITH first AS (
+  SELECT CAST(ingested_at AS DATE) AS day,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_id, line_no ORDER BY ingested_at, line NULLS FIRST) AS rn
+        FROM corpus_lines)
+  WHERE rn = 1
+),
+lt AS (
+  SELECT day,
+         CASE WHEN line IS NULL THEN []::VARCHAR[]
+              WHEN line = '' THEN ['']
+              WHEN rtrim(lower(line), ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(lower(line), ' '), ' ') END AS toks
+  FROM first
+),
+days AS (SELECT day, count(*) AS d_lines, sum(len(toks)) AS d_tokens FROM lt GROUP BY day),
+td AS (SELECT token, day, count(*) AS n FROM (SELECT day, unnest(toks) AS token FROM lt) GROUP BY token, day),
+cum AS (SELECT token, day, sum(n) OVER (PARTITION BY token ORDER BY day) AS c FROM td),
+fs AS (SELECT token, min(day) AS day FROM td GROUP BY token),
+fw AS (SELECT token, min(day) AS day FROM cum WHERE c >= 5 AND regexp_full_match(token, '[a-z]{2,}') GROUP BY token)
+SELECT d.day,
+       sum(d.d_lines) OVER w AS lines, sum(d.d_tokens) OVER w AS tokens,
+       (SELECT count(*) FROM fs WHERE fs.day <= d.day) AS distinct_tokens,
+       (SELECT count(*) FROM fw WHERE fw.day <= d.day) AS vocabulary
+FROM days d WINDOW w AS (ORDER BY d.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
