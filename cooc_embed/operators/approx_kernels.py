@@ -1,0 +1,49 @@
+"""Arrow-batched kernels for the approximate operators."""
+
+from __future__ import annotations
+
+import sys
+from typing import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The kernels travel to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PAIR_SUMMARY_SCHEMA = "word_i long, word_j long, x long, floor long"
+
+
+def pair_summary_kernel(keep: int):
+    """Exact pair counts of one partition, reduced to its ``keep`` largest.
+
+    Emits (word_i, word_j, x) for the kept pairs and, in ``floor``, the largest
+    count that was dropped (0 when nothing was), which bounds the error of a
+    pair missing from this partition's summary.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = []
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            wi = b.column("word_i").to_numpy().astype(np.int64)
+            wj = b.column("word_j").to_numpy().astype(np.int64)
+            keys.append((wi << 32) | wj)
+        if not keys:
+            return
+        uniq, counts = np.unique(np.concatenate(keys), return_counts=True)
+        floor = 0
+        if len(uniq) > keep:
+            order = np.argpartition(-counts, keep)
+            floor = int(counts[order[keep]])
+            top = order[:keep]
+            uniq, counts = uniq[top], counts[top]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(uniq >> 32), pa.array(uniq & 0xFFFFFFFF), pa.array(counts.astype(np.int64)),
+             pa.array(np.full(len(uniq), floor, dtype=np.int64))],
+            names=["word_i", "word_j", "x", "floor"],
+        )
+
+    return run

@@ -298,7 +298,7 @@ def places_from_partials(partials: DataFrame) -> DataFrame:
 NEIGHBOUR_SCHEMA = "word string, neighbour string, distance double"
 
 
-def _nearest(block_bc, k: int):
+def _nearest(block_bc, k: int, single_precision: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = block_bc.value
         for pdf in batches:
@@ -308,12 +308,23 @@ def _nearest(block_bc, k: int):
             words, mat, norms = _batch_arrays(pdf)
             for lo in range(0, len(block["words"]), QUESTION_CHUNK):
                 sl = slice(lo, lo + QUESTION_CHUNK)
-                dist = _distances(mat, norms, block["vecs"][sl], block["norms"][sl])
                 qwords = block["words"][sl]
+                if single_precision:
+                    # float32 products pick twice the needed candidates; exact distances decide
+                    rough = _distances(
+                        mat.astype(np.float32), norms.astype(np.float32),
+                        block["vecs"][sl].astype(np.float32), block["norms"][sl].astype(np.float32),
+                    )
+                    rough[words[:, None] == qwords[None, :]] = np.inf
+                dist = _distances(mat, norms, block["vecs"][sl], block["norms"][sl])
                 dist[words[:, None] == qwords[None, :]] = np.inf
                 out_q, out_w, out_d = [], [], []
                 for j, qw in enumerate(qwords):
-                    top = _local_top(dist[:, j], words, k)
+                    if single_precision:
+                        cand = _local_top(rough[:, j], words, 2 * k)
+                        top = cand[_local_top(dist[cand, j], words[cand], k)]
+                    else:
+                        top = _local_top(dist[:, j], words, k)
                     top = top[np.isfinite(dist[top, j])]
                     out_q.extend([qw] * len(top))
                     out_w.extend(words[top].tolist())
@@ -323,7 +334,9 @@ def _nearest(block_bc, k: int):
     return run
 
 
-def nearest_words(query_words: DataFrame, vectors: DataFrame, k: int = 10, dim_hint: int = 50) -> DataFrame:
+def nearest_words(
+    query_words: DataFrame, vectors: DataFrame, k: int = 10, dim_hint: int = 50, single_precision: bool = False
+) -> DataFrame:
     """(word, rank, neighbour, distance): the k nearest other words of each query word.
 
     Words whose norm is 0 are neither queries nor neighbours; ties in distance
@@ -347,7 +360,7 @@ def nearest_words(query_words: DataFrame, vectors: DataFrame, k: int = 10, dim_h
             "norms": np.array([r["norm"] for r in rows], dtype=float),
         }
         bc = spark.sparkContext.broadcast(block)
-        parts.append(spread.mapInPandas(_nearest(bc, k), NEIGHBOUR_SCHEMA))
+        parts.append(spread.mapInPandas(_nearest(bc, k, single_precision), NEIGHBOUR_SCHEMA))
     if not parts:
         return spark.createDataFrame([], "word string, rank int, neighbour string, distance double")
     out = parts[0]
