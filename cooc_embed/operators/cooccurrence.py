@@ -34,8 +34,24 @@ def choose_block(total_tokens: int, parallelism: int, window: int) -> int:
     return max(MIN_BLOCK, window, min(MAX_BLOCK, target))
 
 
+def drop_self_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs of two different words (word_id, partner_id)."""
+    return pairs.where(F.col("partner_id") != F.col("word_id"))
+
+
+def canonical_pairs(pairs: DataFrame, *keep: str) -> DataFrame:
+    """Each pair as (word_i, word_j) with the larger id first."""
+    return pairs.select(
+        F.greatest("word_id", "partner_id").alias("word_i"), F.least("word_id", "partner_id").alias("word_j"), *keep
+    )
+
+
 def vocabulary_ids(tokens: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
-    """Keep vocabulary tokens and replace them by their ids: (pos, word_id, *rest)."""
+    """Keep vocabulary tokens and replace them by their ids: (pos, word_id, *rest).
+
+    One inner join does both the known-word check and the encoding, once per
+    token rather than once per pair.
+    """
     side = broadcast_if_small(vocab.select(F.col("word").alias("token"), "word_id"), vocab_size, 64)
     return tokens.join(side, "token").drop("token")
 
@@ -75,17 +91,11 @@ def pair_occurrences(
     framed = spread.select("pos", "word_id", "_own", "_blk", *carry, F.array(*leads).alias("_next"))
     anchors = framed.where((F.col("_own") == F.col("_blk")) & (F.col("pos") + reach <= last_pos))
     pairs = anchors.select("pos", "word_id", *carry, F.inline("_next")).where(
-        F.col("partner_pos").isNotNull()
-        & (F.col("partner_pos") - F.col("pos") <= reach)
-        & (F.col("partner_id") != F.col("word_id"))
+        F.col("partner_pos").isNotNull() & (F.col("partner_pos") - F.col("pos") <= reach)
     )
-    return pairs.select(
-        F.col("pos").alias("anchor_pos"),
-        "partner_pos",
-        F.greatest("word_id", "partner_id").alias("word_i"),
-        F.least("word_id", "partner_id").alias("word_j"),
-        *carry,
-        *[f"partner_{c}" for c in carry],
+    return canonical_pairs(
+        drop_self_pairs(pairs).withColumnRenamed("pos", "anchor_pos"),
+        "anchor_pos", "partner_pos", *carry, *[f"partner_{c}" for c in carry],
     )
 
 

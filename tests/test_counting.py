@@ -109,3 +109,18 @@ def test_reports_match_reference_sql(spark, data_root):
     assert_same_rows(counting.read_corpus(spark, data_dir), con, S.CLEAN_LINES_SQL)
     assert_same_rows(counting.token_rejection_report(spark, data_dir), con, S.REJECTED_TOKENS_SQL)
     assert_same_rows(corpus_reports.cross_file_pairs(spark, data_dir), con, S.CROSS_FILE_PAIRS_SQL)
+
+
+def test_text_files_become_numbered_lines(spark, tmp_path):
+    from cooc_embed.sources.corpus import read_text_files
+
+    (tmp_path / "a.txt").write_text("".join(f"line {i} of a\n" for i in range(1, 40)))
+    (tmp_path / "b.txt").write_text("first b\r\nsecond b\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        rows = read_text_files(spark, str(tmp_path / "*.txt")).orderBy("file_id", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 41
+    assert all(r.line == f"line {r.line_no} of a" for r in rows if r.file_id == 1)
+    assert [r.line for r in rows if r.file_id == 2] == ["first b", "second b"]
