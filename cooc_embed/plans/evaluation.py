@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cooc_embed.functions.vectors import all_finite, cosine_distance, is_finite
 from cooc_embed.operators import evaluation as ev
+from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.operators import training as tr
 from cooc_embed.operators.ordering import place_within
 from cooc_embed.plans.corpus import CorpusCount
@@ -241,7 +242,8 @@ def checkpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = SavedInputs(spark, data_dir)
     vocab_ids = inputs.vocab.select("word_id", F.lit(True).alias("_known"))
     runs = inputs.table("train_runs").select("run_id", F.col("dim").alias("_dim"))
-    rows = inputs.table("saved_vectors").join(F.broadcast(runs), "run_id", "left").join(vocab_ids, "word_id", "left")
+    runs = broadcast_if_small(runs, runs.count(), 32)
+    rows = inputs.table("saved_vectors").join(runs, "run_id", "left").join(vocab_ids, "word_id", "left")
     per_run = rows.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("_known").alias("known_words"),

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooc_embed.functions.random import TWO_POW_32
-from cooc_embed.functions.vectors import dot
+from cooc_embed.operators import gradient_kernels
 from cooc_embed.operators import training as tr
+from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.operators.matrix import both_ends
 from cooc_embed.operators.objective import attach_parameters, with_losses, with_weights
 from cooc_embed.plans.saved_inputs import SavedInputs
@@ -56,10 +57,16 @@ def total_cost(spark: SparkSession, data_dir: str, x_max: float = 100.0, alpha:
     words = inputs.vocab_size
     side_i = models.select("run_id", F.col("word_id").alias("word_i"), F.col("vector").alias("v_i"), F.col("bias").alias("b_i"))
     side_j = models.select("run_id", F.col("word_id").alias("word_j"), F.col("vector").alias("v_j"), F.col("bias").alias("b_j"))
-    joined = cells.join(side_i, "word_i").join(side_j, ["run_id", "word_j"])
-    r = dot(F.col("v_i"), F.col("v_j")) + F.col("b_i") + F.col("b_j") - F.col("log_x")
-    per_run = joined.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("cells_used"), F.sum(F.col("weight") * r * r).alias("cost")
+    n_rows = models.count()
+    side_i = broadcast_if_small(side_i, n_rows, 8 * 50 + 48)
+    side_j = broadcast_if_small(side_j, n_rows, 8 * 50 + 48)
+    joined = cells.join(side_i, "word_i").join(side_j, ["run_id", "word_j"]).select(
+        "run_id", "weight", "log_x", "v_i", "b_i", "v_j", "b_j"
+    )
+    per_run = (
+        joined.mapInArrow(gradient_kernels.run_cost_kernel(), "run_id long, cost double, cells long")
+        .groupBy("run_id")
+        .agg(F.sum("cells").alias("cells_used"), F.sum("cost").alias("cost"))
     )
     runs = inputs.table("saved_vectors").select("run_id").distinct()
     return runs.join(per_run, "run_id", "left").select(

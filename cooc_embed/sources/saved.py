@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cooc_embed.functions.text import is_word
 from cooc_embed.functions.vectors import all_finite, is_finite
+from cooc_embed.operators.joins import broadcast_if_small
 
 
 class Loaded(NamedTuple):
@@ -108,6 +109,7 @@ def load_checkpoint(
         "run_id", F.col("dim").alias("_dim")
     )
     rows = saved_vectors.where(F.col("run_id") == F.lit(run_id))
+    # run_id is unique in train_runs, so ``run`` has at most one row
     tagged = rows.join(F.broadcast(run), "run_id", "left").join(vocab, "word_id", "left")
     reason = (
         F.when(F.col("_dim").isNull(), F.lit("unknown_run"))
@@ -151,6 +153,6 @@ def load_all_checkpoints(saved_vectors: DataFrame, train_runs: DataFrame, vocab:
     The same checks as :func:`load_checkpoint`, each row against its own run.
     """
     runs = train_runs.select("run_id", F.col("dim").alias("_dim"))
-    tagged = saved_vectors.join(F.broadcast(runs), "run_id").join(vocab, "word_id")
+    tagged = saved_vectors.join(broadcast_if_small(runs, runs.count(), 32), "run_id").join(vocab, "word_id")
     ok = (F.size("vector") == F.col("_dim")) & all_finite(F.col("vector")) & is_finite(F.col("bias"))
     return tagged.where(ok).select("run_id", "word_id", "word", "vector", "bias")

@@ -43,11 +43,13 @@ def test_restart_replaces_copies_without_double_counting(spark):
         (1, 2, "a dog\r", T0),
         (2, 1, "x y", T0),
         (2, 1, "x y", T0),
+        (3, 1, "kept text", T0),
     ]
     second = [
         (1, 1, "the cat sat down", T0 + dt.timedelta(days=2)),
         (1, 3, "late line", T0 + dt.timedelta(days=1)),
         (2, 1, "x z", T0),
+        (3, 1, None, T0),
     ]
     _drop(spark, feed, "part-1", first)
     job = LineStream(spark, f"{root}/out")
