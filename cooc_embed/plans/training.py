@@ -18,7 +18,7 @@ from cooc_embed.sources.saved import load_all_checkpoints
 from cooc_embed.workspace import cut, new_output_dir, write_table
 
 RUN_ID = 13
-STEP_SIZE = 0.1  # the reference default of 1 diverges on this data
+STEP_SIZE = 0.1  # a step of 1 diverges on the test data within a few iterations
 DEFAULTS = tr.TrainParams(step_size=STEP_SIZE)
 
 HISTORY_SCHEMA = (
