@@ -106,5 +106,10 @@ class CorpusCount:
         """Write the vocabulary and the matrix as Parquet tables; returns both, read back."""
         out_dir = out_dir or new_output_dir(self.spark, "count_corpus")
         vocab = write_table(self.vocab, f"{out_dir}/vocabulary")
-        matrix = write_table(self.matrix, f"{out_dir}/matrix")
+        if "matrix" in self.__dict__:
+            matrix = write_table(self.matrix, f"{out_dir}/matrix")
+        else:
+            # computed straight into the output table, which then serves as the materialised matrix
+            matrix = write_table(count_cells(self.pairs()), f"{out_dir}/matrix")
+            self.__dict__["matrix"] = matrix
         return vocab, matrix, out_dir
