@@ -74,3 +74,33 @@ def test_stream_queries_match_reference_sql(spark, data_root):
     assert_same_rows(streaming.stream_word_counts(spark, data_dir), con, S.TOKEN_COUNTS_SQL)
     assert_same_rows(streaming.vocabulary_growth(spark, data_dir), con, S.GROWTH_SQL)
     assert_same_rows(streaming.stream_cooccurrence(spark, data_dir), con, S.COOCCURRENCE_MATRIX_SQL)
+
+
+def test_incremental_matrix_across_batches_and_restarts(spark, data_root):
+    from cooc_embed.streaming.jobs import CooccurrenceStream
+
+    root = tempfile.mkdtemp(prefix="feed-")
+    feed = f"{root}/feed"
+    os.makedirs(feed)
+    raw = spark.read.schema(schemas.CORPUS_LINES).parquet(f"{data_root}/sf0.001/corpus_lines.parquet")
+    rows = [tuple(r) for r in raw.collect()]
+    # Arrival files in table order, plus a made-up late line in the middle of file 1
+    # and a later copy that replaces an early line.
+    first_file = min(r[0] for r in rows)
+    extra = [
+        (first_file, 3, "late words arrive here between others", T0 + dt.timedelta(days=200)),
+        (rows[0][0], rows[0][1], "replacement text of the first line", T0 + dt.timedelta(days=201)),
+    ]
+    parts = [rows[i::4] for i in range(4)] + [extra]
+    for k in range(2):
+        _drop(spark, feed, f"part-{k}", parts[k])
+    out = f"{root}/out"
+    CooccurrenceStream(spark, out, min_count=2, window=15).run(read_feed(spark, feed, max_files_per_trigger=1))
+    for k in range(2, len(parts)):
+        _drop(spark, feed, f"part-{k}", parts[k])
+    job = CooccurrenceStream(spark, out, min_count=2, window=15)
+    job.run(read_feed(spark, feed, max_files_per_trigger=1))
+    every = spark.createDataFrame([r for p in parts for r in p], schemas.CORPUS_LINES)
+    want = CorpusCount(every, min_count=2, window=15).matrix
+    got = job.matrix()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
