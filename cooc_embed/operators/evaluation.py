@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cooc_embed.functions.vectors import cosine_distance, norm
 from cooc_embed.operators.joins import broadcast_limit
+from cooc_embed.workspace import cut
 
 QUESTION_WORDS = ["a", "b", "c", "expected"]
 
@@ -250,7 +251,9 @@ def score_questions(resolved: DataFrame, vectors: DataFrame, k: int = 10, dim_hi
         if not rows:
             continue
         bc = spark.sparkContext.broadcast(_question_block(rows))
-        parts.append(spread.mapInPandas(_score_summary(bc, k), SCORE_SCHEMA))
+        # the partial results are small: materialise them and release the block
+        parts.append(cut(spread.mapInPandas(_score_summary(bc, k), SCORE_SCHEMA)))
+        bc.unpersist()
     if not parts:
         return spark.createDataFrame([], SCORE_SCHEMA)
     out = parts[0]
@@ -360,7 +363,8 @@ def nearest_words(
             "norms": np.array([r["norm"] for r in rows], dtype=float),
         }
         bc = spark.sparkContext.broadcast(block)
-        parts.append(spread.mapInPandas(_nearest(bc, k, single_precision), NEIGHBOUR_SCHEMA))
+        parts.append(cut(spread.mapInPandas(_nearest(bc, k, single_precision), NEIGHBOUR_SCHEMA)))
+        bc.unpersist()
     if not parts:
         return spark.createDataFrame([], "word string, rank int, neighbour string, distance double")
     out = parts[0]
