@@ -123,3 +123,39 @@ SELECT d.day,
        (SELECT count(*) FROM fw WHERE fw.day <= d.day) AS vocabulary
 FROM days d WINDOW w AS (ORDER BY d.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+LINE_QUALITY_SQL = r"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_id, line_no ORDER BY ingested_at DESC, line DESC NULLS LAST) AS rn
+    FROM corpus_lines)
+  WHERE rn = 1
+)
+SELECT file_id, count(*) AS lines,
+       count(*) FILTER (WHERE line IS NULL) AS null_lines,
+       count(*) FILTER (WHERE line = '') AS empty_lines,
+       count(*) FILTER (WHERE line <> '' AND rtrim(line, ' ') = '') AS blank_lines,
+       count(*) FILTER (WHERE suffix(line, chr(13))) AS crlf_lines,
+       count(*) FILTER (WHERE contains(line, chr(9))) AS tab_lines,
+       count(*) FILTER (WHERE NOT (line <> '' AND rtrim(line, ' ') = '') AND (prefix(line, ' ') OR suffix(line, ' ')))
+         AS edge_space_lines,
+       count(*) FILTER (WHERE contains(line, '  ')) AS double_space_lines,
+       count(*) FILTER (WHERE regexp_matches(line, '[^\x00-\x7F]')) AS non_ascii_lines
+FROM kept GROUP BY file_id
+"""
+
+LATE_LINES_SQL = r"""
+WITH per_line AS (
+  SELECT file_id, line_no, count(*) AS c, min(ingested_at) AS f FROM corpus_lines GROUP BY file_id, line_no
+),
+w AS (
+  SELECT *, min(f) OVER (PARTITION BY file_id ORDER BY line_no DESC
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later
+  FROM per_line
+),
+times AS (SELECT file_id, min(ingested_at) AS first_at, max(ingested_at) AS last_at FROM corpus_lines GROUP BY file_id)
+SELECT w.file_id, count(*) AS lines, (sum(w.c) - count(*))::BIGINT AS copies,
+       any_value(t.first_at) AS first_at, any_value(t.last_at) AS last_at,
+       count(*) FILTER (WHERE w.f > w.later) AS late_lines
+FROM w JOIN times t ON t.file_id = w.file_id GROUP BY w.file_id
+"""

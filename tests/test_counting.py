@@ -109,6 +109,8 @@ def test_reports_match_reference_sql(spark, data_root):
     assert_same_rows(counting.read_corpus(spark, data_dir), con, S.CLEAN_LINES_SQL)
     assert_same_rows(counting.token_rejection_report(spark, data_dir), con, S.REJECTED_TOKENS_SQL)
     assert_same_rows(corpus_reports.cross_file_pairs(spark, data_dir), con, S.CROSS_FILE_PAIRS_SQL)
+    assert_same_rows(corpus_reports.line_quality_report(spark, data_dir), con, S.LINE_QUALITY_SQL)
+    assert_same_rows(corpus_reports.late_line_report(spark, data_dir), con, S.LATE_LINES_SQL)
 
 
 def test_text_files_become_numbered_lines(spark, tmp_path):
