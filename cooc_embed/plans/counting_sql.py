@@ -159,3 +159,22 @@ SELECT w.file_id, count(*) AS lines, (sum(w.c) - count(*))::BIGINT AS copies,
        count(*) FILTER (WHERE w.f > w.later) AS late_lines
 FROM w JOIN times t ON t.file_id = w.file_id GROUP BY w.file_id
 """
+
+FILE_PROFILE_SQL = "WITH" + CORPUS_CTES + r"""
+, per_file AS (SELECT file_id, count(*) AS lines, coalesce(sum(length(line)), 0)::BIGINT AS chars FROM clean GROUP BY file_id),
+toks AS (
+  SELECT file_id, count(*) AS tokens, count(*) FILTER (WHERE token IN (SELECT word FROM vocab)) AS word_tokens
+  FROM tokens GROUP BY file_id
+)
+SELECT p.file_id, f.path, f.collection, p.lines, p.chars,
+       coalesce(t.tokens, 0) AS tokens, coalesce(t.word_tokens, 0) AS word_tokens
+FROM per_file p LEFT JOIN toks t ON t.file_id = p.file_id LEFT JOIN corpus_files f ON f.file_id = p.file_id
+"""
+
+WORD_FREQUENCY_SQL = "WITH" + CORPUS_CTES + r"""
+, tc AS (SELECT t.token, f.collection FROM tokens t LEFT JOIN corpus_files f ON f.file_id = t.file_id),
+totals AS (SELECT collection, count(*) AS total FROM tc GROUP BY collection),
+per AS (SELECT collection, token AS word, count(*) AS n FROM tc WHERE token IN (SELECT word FROM vocab) GROUP BY 1, 2)
+SELECT p.collection, p.word, p.n, p.n / t.total AS share
+FROM per p JOIN totals t ON p.collection IS NOT DISTINCT FROM t.collection
+"""

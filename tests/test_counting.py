@@ -111,6 +111,8 @@ def test_reports_match_reference_sql(spark, data_root):
     assert_same_rows(corpus_reports.cross_file_pairs(spark, data_dir), con, S.CROSS_FILE_PAIRS_SQL)
     assert_same_rows(corpus_reports.line_quality_report(spark, data_dir), con, S.LINE_QUALITY_SQL)
     assert_same_rows(corpus_reports.late_line_report(spark, data_dir), con, S.LATE_LINES_SQL)
+    assert_same_rows(corpus_reports.file_profile(spark, data_dir), con, S.FILE_PROFILE_SQL)
+    assert_same_rows(corpus_reports.word_frequency_by_collection(spark, data_dir), con, S.WORD_FREQUENCY_SQL)
 
 
 def test_text_files_become_numbered_lines(spark, tmp_path):
