@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooc_embed.llm import repeats
+from cooc_embed.llm import jaccard, repeats
 from cooc_embed.sources.tables import table_path
 
 
@@ -17,3 +17,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 20-word passages that occurred before, as a digest."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"), digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word sequences overlap by 80 percent or more."""
+    return jaccard.similar_documents(_table(spark, data_dir, "documents"))
