@@ -5,15 +5,18 @@ their sets have a Jaccard similarity of at least 0.8; groups are what links conn
 
 A sketch deals the members of a set into cells and keeps the XOR of the codes in each,
 so a cell differs only if a member differs, and the number of cells that differ is a
-lower bound of the symmetric difference.  Linked sets of sizes a <= b differ in at most
-a/4 members.  Each size band has enough cells that more than a/4 of them are filled, so
-linked sets agree in a filled cell (pigeonhole), and a join on cells finds every link.
+lower bound of the symmetric difference.  Linked sets differ in at most a quarter of the
+members of either.  Each size band has enough cells that many more than that are filled,
+so (pigeonhole) linked sets agree in a filled cell even if each keeps only its rarest
+cells, one more than may differ.  A join on those finds every link, and cells that hold
+a common passage drop out.
 
 Before that join, equal sets become one, and sets of which too few of the 32 lowest
 codes occur elsewhere are left alone: that would miss a link once in 10^11.  Links are
-first sought between each set and one common partner for each cell.  That joins up
-groups of copies without listing their pairs.  Only sets that share a cell and are
-still in different groups are then compared pair by pair.
+first sought between each set and one common partner for each cell, in turns.  That
+joins up groups of copies without listing their pairs.  Only sets that share a cell and are
+still in different groups are then compared pair by pair.  In both steps a short sketch
+of parity bits rules out most pairs before their sets are compared.
 """
 
 from __future__ import annotations
@@ -22,18 +25,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cooc_embed.llm.tables import components, join_small
+from cooc_embed.llm.tables import components, join_small, text_code
 from cooc_embed.llm.wordhash import WordHasher, longs, mix, nested, sequence_codes, texts
 from cooc_embed.workspace import cut
 
 WORDS = 5
 #: Low codes kept of each set, and the part of them that has to occur elsewhere.
 LOW, SHARED = 32, 4
-#: Rounds of common partners, at most; a round is left out once few pairs remain.
-ROUNDS = 6
+#: Rounds of common partners, at most; no more follow once pairs are few for each row.
+ROUNDS, FEW = 6, 300
+#: Longs of 64 parity bits for each set.
+PARITY = 8
 
 
 def shingles(hasher: WordHasher, text: np.ndarray, length: int) -> np.ndarray:
@@ -55,8 +60,8 @@ def profile_kernel(length: int):
                 wholes.append(mix(members * np.uint64(3)).sum(dtype=np.uint64))
                 lows.append(members[:LOW])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), longs(np.array(wholes, np.uint64)), nested(lows)],
-                ["doc_id", "n_shingles", "set_code", "low"],
+                [batch.column("doc_id"), batch.column("text_code"), pa.array(sizes, pa.int64()), longs(np.array(wholes, np.uint64)), nested(lows)],
+                ["doc_id", "text_code", "n_shingles", "set_code", "low"],
             )
 
     return kernel
@@ -72,37 +77,47 @@ def member_kernel(length: int):
     return kernel
 
 
-def sketch(members: np.ndarray) -> np.ndarray:
-    """The filled cells of a set, each with its place and band folded into its code.
+def sketch(members: np.ndarray) -> dict[int, np.ndarray]:
+    """The filled cells of a set by size band, place and band folded into their codes.
 
     Bands double in size.  A pair belongs to the band of its smaller set, so a set that
     may have a smaller partner in the band below appears there too."""
-    n, found = len(members), []
+    n, found = len(members), {}
     band = max(5, int(n).bit_length())
     for b in [band] if band == 5 or 0.8 * n > 2 ** (band - 1) else [band - 1, band]:
         if b == 5:  # fewer than 32 members: each has a cell of its own
-            found.append(mix(members + np.uint64(b)))
+            found[b] = mix(members + np.uint64(b))
             continue
-        cells = np.uint64(int(0.3 * 2**b) + 16)
+        cells = np.uint64(2**b)
         cell = mix(members + np.uint64(b)) % cells
         order = np.argsort(cell, kind="stable")
         cell = cell[order]
         first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
         folded = np.bitwise_xor.reduceat(mix(members[order]), first)
-        found.append(mix(folded + mix(cell[first] * np.uint64(64) + np.uint64(b))))
-    return np.concatenate(found)
+        found[b] = mix(folded + mix(cell[first] * np.uint64(64) + np.uint64(b)))
+    return found
 
 
 def sketch_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for code, members in zip(batch.column("set_code").to_pylist(), batch.column("members")):
             values = members.values.to_numpy().view(np.uint64)
-            cells = sketch(values)
-            n = len(cells)
-            yield pa.RecordBatch.from_arrays(
-                [longs(cells), pa.array(np.full(n, code, np.int64)), pa.array(np.full(n, len(values), np.int64))],
-                ["cell", "node", "size"],
-            )
+            for band, cells in sketch(values).items():
+                same = [pa.array(np.full(len(cells), x, np.int64)) for x in (code, len(values), band)]
+                yield pa.RecordBatch.from_arrays([longs(cells), *same], ["cell", "node", "size", "band"])
+
+
+def parity_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets -> for each bit, whether an odd number of members fall on it."""
+    for batch in batches:
+        bits = np.zeros((batch.num_rows, 64 * PARITY), np.uint8)
+        for row, members in zip(bits, batch.column("members")):
+            slot = mix(members.values.to_numpy().view(np.uint64)) % np.uint64(64 * PARITY)
+            row[:] = np.bincount(slot.astype(np.int64), minlength=64 * PARITY) & 1
+        packed = np.packbits(bits, axis=1).view(np.uint64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("set_code"), *(longs(packed[:, k]) for k in range(PARITY))], ["node", *(f"p{k}" for k in range(PARITY))]
+        )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,10 +139,19 @@ def _labelled(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     """``(node, component)`` for the sets ``(set_code, members)`` that link with others."""
-    cells = sets.mapInArrow(sketch_kernel, "cell long, node long, size long")
-    shared = cells.groupBy("cell").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("cell")
-    cells = cut(cells.join(shared, "cell"))
-    fits = 100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")
+    cells = cut(sets.mapInArrow(sketch_kernel, "cell long, node long, size long, band long"))
+    cells = cells.join(cells.groupBy("cell").agg(F.count("*").alias("n")), "cell")
+    rarest = F.row_number().over(Window.partitionBy("node", "band").orderBy("n", "cell"))
+    may_differ = F.floor(F.col("size") * (100 - percent) / percent)
+    cells = cells.withColumn("place", rarest).where((F.col("place") <= may_differ + 1) & (F.col("n") > 1))
+    cells = cut(cells.select("cell", "node", "size"))
+    bits = cut(sets.mapInArrow(parity_kernel, "node long, " + ", ".join(f"p{k} long" for k in range(PARITY))))
+    parity = [f"p{k}" for k in range(PARITY)]
+    # bits that differ come from as many members that differ, at least
+    distance = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_b"))) for p in parity), F.lit(0))
+    fits = (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")) & (
+        (100 + percent) * distance <= (100 - percent) * (F.col("size") + F.col("size_b"))
+    )
     links, groups = None, None
     for turn in range(ROUNDS):
         rows = cut(_labelled(cells, groups))
@@ -135,20 +159,22 @@ def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
         open_cells = by_group.groupBy("cell").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
         open_cells = cut(open_cells.where("n * n > inside"))
         left = open_cells.agg(F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        rows = rows.join(open_cells.select("cell"), "cell")
-        if left[0] <= 4 * left[1]:
+        rows = rows.join(open_cells.select("cell"), "cell").join(bits, "node")
+        if left[0] <= FEW * left[1]:
             break
-        order = F.struct(F.xxhash64(F.lit(turn), "node").alias("order"), "node", "size", "component")
+        # each turn has four times as many different partners as the one before
+        draw = F.xxhash64(F.lit(turn), F.col("cell") % 4**turn, "node")
+        order = F.struct(draw.alias("order"), "node", "size", "component", *parity)
         partner = rows.groupBy("cell").agg(F.min(order).alias("p"))
         pairs = (
-            rows.join(partner.select("cell", F.col("p.node").alias("b"), F.col("p.size").alias("size_b"), F.col("p.component").alias("of_b")), "cell")
+            rows.join(partner.select("cell", F.col("p.node").alias("b"), F.col("p.size").alias("size_b"), F.col("p.component").alias("of_b"), *(F.col(f"p.{p}").alias(f"{p}_b") for p in parity)), "cell")
             .where((F.col("component") != F.col("of_b")) & fits).select(F.col("node").alias("a"), "b").distinct()
         )
         new = cut(_verified(pairs, sets, percent))
         links = new if links is None else links.unionByName(new)
         groups = components(links)
     rows = cut(rows)
-    others = rows.select("cell", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"))
+    others = rows.select("cell", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), *(F.col(p).alias(f"{p}_b") for p in parity))
     pairs = rows.join(others, "cell").where((F.col("component") < F.col("of_b")) & fits)
     new = _verified(pairs.select(F.col("node").alias("a"), "b").distinct(), sets, percent)
     return components(new if links is None else links.unionByName(new))
@@ -161,22 +187,23 @@ def similar_documents(documents: DataFrame, length: int = WORDS, percent: int =
     Letters A-Z count as a-z; words are what white space separates.  A text of fewer
     than ``length`` words is one sequence; a null or empty one has an empty set and
     links with nothing.  Rows without an id take part, but name no group."""
-    profile = cut(documents.select("doc_id", "text").mapInArrow(
-        profile_kernel(length), "doc_id long, n_shingles long, set_code long, low array<long>"
+    rows = documents.select("doc_id", "text", text_code())
+    profile = cut(rows.mapInArrow(
+        profile_kernel(length), "doc_id long, text_code long, n_shingles long, set_code long, low array<long>"
     ))
     filled = profile.where("n_shingles > 0")
     classes = cut(filled.groupBy("set_code").agg(
-        F.min("doc_id").alias("doc_id"), F.first("low").alias("low"), F.first("n_shingles").alias("n")
+        F.min(F.struct("doc_id", "text_code")).alias("first"), F.min("doc_id").alias("doc_id"), F.first("low").alias("low"), F.first("n_shingles").alias("n")
     ))
     low = classes.select("set_code", F.explode("low").alias("code"))
     elsewhere = low.groupBy("code").count().where("count > 1").select("code")
     near = (
         low.join(elsewhere, "code").groupBy("set_code").count()
-        .join(classes, "set_code").where(F.col("count") * SHARED >= F.least("n", F.lit(LOW))).select("set_code", "doc_id")
+        .join(classes, "set_code").where(F.col("count") * SHARED >= F.least("n", F.lit(LOW))).select("set_code", "first.*")
     )
-    near = cut(near)
-    chosen = join_small(documents.select("doc_id", "text"), near, ["doc_id"], "inner", 32)
-    sets = cut(chosen.select("set_code", "text").mapInArrow(member_kernel(length), "set_code long, members array<long>"))
+    chosen = join_small(rows, cut(near), ["doc_id", "text_code"], "inner", 32)
+    sets = chosen.select("set_code", "text").mapInArrow(member_kernel(length), "set_code long, members array<long>")
+    sets = cut(sets.dropDuplicates(["set_code"]))
     groups = similar_sets(sets, percent)
     named = classes.select("set_code", "doc_id").join(groups.withColumnRenamed("node", "set_code"), "set_code", "left")
     named = named.withColumn("component", F.coalesce("component", "set_code"))

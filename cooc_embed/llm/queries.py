@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooc_embed.llm import jaccard, repeats
+from cooc_embed.llm import decontamination, jaccard, mixing, repeats
 from cooc_embed.sources.tables import table_path
 
 
@@ -22,3 +22,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word sequences overlap by 80 percent or more."""
     return jaccard.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items and how much of them."""
+    return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents repeated so that large sources weigh less, in random order."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"))
