@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooc_embed.llm import decontamination, jaccard, mixing, repeats
+from cooc_embed.llm import decontamination, jaccard, mixing, quality, repeats, tokens, vectors
 from cooc_embed.sources.tables import table_path
 
 
@@ -32,3 +34,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents repeated so that large sources weigh less, in random order."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document under the 32,000-piece vocabulary in ``TOKENIZER_DIR``."""
+    pieces = tokens.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return tokens.count_tokens(_table(spark, data_dir, "documents"), pieces)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return vectors.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality scores of all documents.  A fifth of them, by the CRC-32 of the id, is
+    never learnt from, so the scores there show how good the classifier is."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(documents, _table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -23,7 +23,7 @@ SPACE = "▁"
 #: An unknown character costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Words that a task remembers; longer ones are scored each time.
-MEMORY, LONG = 400_000, 64
+MEMORY, LONG = 600_000, 64
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float]]:
