@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooc_embed.llm import decontamination, jaccard, mixing, quality, repeats, tokens, vectors
+from cooc_embed.llm import decontamination, jaccard, mixing, personal, quality, repeats, tokens, vectors
 from cooc_embed.sources.tables import table_path
 
 
@@ -55,3 +55,8 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     model = quality.fit_quality(documents, _table(spark, data_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document and the terms that would reveal it."""
+    return personal.personal_summary(personal.find_personal(_table(spark, data_dir, "documents")))
