@@ -36,7 +36,7 @@ WORDS = 5
 #: Low codes kept of each set, and the part of them that has to occur elsewhere.
 LOW, SHARED = 32, 4
 #: Rounds of common partners, at most; no more follow once pairs are few for each row.
-ROUNDS, FEW = 6, 300
+ROUNDS, FEW = 2, 20
 #: Longs of 64 parity bits for each set.
 PARITY = 8
 
@@ -143,8 +143,10 @@ def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     cells = cells.join(cells.groupBy("cell").agg(F.count("*").alias("n")), "cell")
     rarest = F.row_number().over(Window.partitionBy("node", "band").orderBy("n", "cell"))
     may_differ = F.floor(F.col("size") * (100 - percent) / percent)
-    cells = cells.withColumn("place", rarest).where((F.col("place") <= may_differ + 1) & (F.col("n") > 1))
-    cells = cut(cells.select("cell", "node", "size"))
+    # what copies were made from has the most cells in common with others
+    common = F.avg("n").over(Window.partitionBy("node", "band"))
+    cells = cells.withColumn("place", rarest).withColumn("common", common).where((F.col("place") <= may_differ + 1) & (F.col("n") > 1))
+    cells = cut(cells.select("cell", "node", "size", "common"))
     bits = cut(sets.mapInArrow(parity_kernel, "node long, " + ", ".join(f"p{k} long" for k in range(PARITY))))
     parity = [f"p{k}" for k in range(PARITY)]
     # bits that differ come from as many members that differ, at least
@@ -162,8 +164,8 @@ def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
         rows = rows.join(open_cells.select("cell"), "cell").join(bits, "node")
         if left[0] <= FEW * left[1]:
             break
-        # each turn has four times as many different partners as the one before
-        draw = F.xxhash64(F.lit(turn), F.col("cell") % 4**turn, "node")
+        # at first the set with most in common; then four times as many partners each turn
+        draw = F.xxhash64(F.lit(turn), F.col("cell") % 4**turn, "node") if turn else -F.col("common")
         order = F.struct(draw.alias("order"), "node", "size", "component", *parity)
         partner = rows.groupBy("cell").agg(F.min(order).alias("p"))
         pairs = (
