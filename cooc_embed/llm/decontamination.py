@@ -166,5 +166,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, tile: int = TILE, c
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without the contaminated ones."""
-    found = cut(contaminated(documents, benchmark).select("doc_id", "text_code").distinct())
-    return join_small(documents.withColumn("text_code", text_code()), found, ["doc_id", "text_code"], "left_anti", 24).select(documents.columns)
+    found = cut(contaminated(documents, benchmark).select("doc_id", F.col("text_code").alias("__code")).distinct())
+    rows = documents.withColumn("__code", text_code())
+    return join_small(rows, found, ["doc_id", "__code"], "left_anti", 24).select(documents.columns)

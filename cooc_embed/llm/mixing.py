@@ -60,7 +60,9 @@ def source_rates(documents: DataFrame, weights: DataFrame | None = None, size: f
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, size: float = 1.0, seed: int = 0) -> DataFrame:
     """``documents`` with each row repeated by its number of copies, in random order.
 
-    Columns stay, followed by ``copy`` (from 0).  Rows of one id draw the same number."""
+    Columns stay, followed by ``copy`` (from 0), which replaces a column of that name.
+    Rows of one id draw the same number.  An empty table gives an empty mixture."""
+    documents = documents.drop("copy")
     rates = source_rates(documents, weights, size)
     steps = cut(rates.mapInPandas(_add_steps, "source string, rate double, steps array<double>"))
     held = steps.agg(F.count("*"), F.coalesce(F.sum(F.size("steps")), F.lit(0))).first()

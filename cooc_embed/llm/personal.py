@@ -207,8 +207,9 @@ def sanitise(documents: DataFrame) -> DataFrame:
         return pd.Series([t if not len(s) else blank(t, [(x["kind"], x["start"], x["end"]) for x in s]) for t, s in zip(text, spans)])
 
     found = find_personal(documents).select("doc_id", "text_code", F.concat("base", "revealing").alias("__spans"))
-    found = cut(found.where(F.size("__spans") > 0).dropDuplicates(["doc_id", "text_code"]))
-    rows = join_small(documents.withColumn("text_code", text_code()), found, ["doc_id", "text_code"], "left", 256)
+    found = found.where(F.size("__spans") > 0).dropDuplicates(["doc_id", "text_code"])
+    found = cut(found.withColumnRenamed("text_code", "__code"))
+    rows = join_small(documents.withColumn("__code", text_code()), found, ["doc_id", "__code"], "left", 256)
     held = F.col("__spans").isNotNull()
     empty = F.array().cast("array<struct<kind:string,start:long,end:long>>")
     rows = rows.withColumn("text", F.when(held, blanked("text", F.coalesce("__spans", empty))).otherwise(F.col("text")))

@@ -95,6 +95,8 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH, anchor: int = ANCH
         runs.groupBy("code").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
         .where("n > 1").select("code", "first")
     )
+    # stored, so that the join below reads both sides anew and can split frequent codes
+    first = cut(first)
     return (
         runs.join(first, "code").where(F.struct("doc_id", "place") > F.col("first"))
         .groupBy("doc_id", F.expr("shiftright(place, 32)").alias("text_code"))
