@@ -124,7 +124,7 @@ def entity_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def frequency_kernel(wanted):
-    """Texts -> each of the wanted terms that they hold, once."""
+    """Texts -> the wanted terms and in how many texts of a batch each one occurs."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, found = WordHasher(NOT_LETTERS, fold=True), wanted.value
@@ -133,7 +133,8 @@ def frequency_kernel(wanted):
             for text in texts(batch.column("text")):
                 codes = hasher.words(text)[0]
                 held.append(np.unique(codes[passes(found, codes)]))
-            yield pa.RecordBatch.from_arrays([longs(np.concatenate(held))], ["term"])
+            terms, n = np.unique(np.concatenate(held), return_counts=True)
+            yield pa.RecordBatch.from_arrays([longs(terms), pa.array(n, pa.int64())], ["term", "n"])
 
     return kernel
 
@@ -154,7 +155,7 @@ def find_personal(documents: DataFrame) -> DataFrame:
     met = terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
     met = cut(met.where(F.col("together") >= LEAST_CONTEXTS))
     wanted = spark.sparkContext.broadcast(code_filter(met.select("term"), FILTER_BITS))
-    held = rows.select("text").mapInArrow(frequency_kernel(wanted), "term long").groupBy("term").agg(F.count("*").alias("in_documents"))
+    held = rows.select("text").mapInArrow(frequency_kernel(wanted), "term long, n long").groupBy("term").agg(F.sum("n").alias("in_documents"))
     contexts = terms.groupBy("entity").agg(F.countDistinct("context").alias("contexts"))
     n = F.lit(float(max(found.count(), 2)))
     information = F.log2(n / F.col("contexts"))
