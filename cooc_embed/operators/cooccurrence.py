@@ -58,27 +58,30 @@ def vocabulary_ids(tokens: DataFrame, vocab: DataFrame, vocab_size: int) -> Data
 
 def pair_occurrences(
     ids: DataFrame,
-    last_pos: int,
+    last_pos: int | None,
     window: int = 15,
     block: int | None = None,
     carry: list[str] | None = None,
+    within: list[str] | None = None,
 ) -> DataFrame:
     """One row per counted pair occurrence.
 
     ``ids`` has pos and word_id (vocabulary tokens only).  Returns anchor_pos,
     partner_pos, word_i (larger id), word_j, plus ``carry`` columns of the anchor
-    and, prefixed with ``partner_``, of the partner.
+    and, prefixed with ``partner_``, of the partner.  Without ``last_pos`` windows
+    need not be full; it then takes a ``block``.  Columns ``within``, which are among
+    the carried ones, keep apart position ranges of their own.
     """
     carry = carry or []
     reach = window - 1
     if block is None:
         block = choose_block(last_pos + 1, ids.sparkSession.sparkContext.defaultParallelism, window)
-    own_block = F.floor(F.col("pos") / block)
+    own_block = F.expr(f"pos div {int(block)}")
     blocks = F.when(
         (F.col("pos") % block < reach) & (own_block > 0), F.array(own_block, own_block - 1)
     ).otherwise(F.array(own_block))
     spread = ids.select("pos", "word_id", *carry, own_block.alias("_own"), F.explode(blocks).alias("_blk"))
-    w = Window.partitionBy("_blk").orderBy("pos")
+    w = Window.partitionBy(*(within or []), "_blk").orderBy("pos")
     leads = []
     for k in range(1, reach + 1):
         leads.append(
@@ -89,7 +92,9 @@ def pair_occurrences(
             )
         )
     framed = spread.select("pos", "word_id", "_own", "_blk", *carry, F.array(*leads).alias("_next"))
-    anchors = framed.where((F.col("_own") == F.col("_blk")) & (F.col("pos") + reach <= last_pos))
+    anchors = framed.where(F.col("_own") == F.col("_blk"))
+    if last_pos is not None:
+        anchors = anchors.where(F.col("pos") + reach <= last_pos)
     pairs = anchors.select("pos", "word_id", *carry, F.inline("_next")).where(
         F.col("partner_pos").isNotNull() & (F.col("partner_pos") - F.col("pos") <= reach)
     )

@@ -7,6 +7,8 @@ execution can still split skewed keys.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,11 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def broadcast_limit(spark) -> int:
-    configured = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        value = int(str(configured).rstrip("bB"))
-    except ValueError:
-        value = 10485760
-    return max(value, DEFAULT_BROADCAST_LIMIT)
+    """The session's threshold, but no less than the default here; -1 allows none."""
+    configured = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    number, unit = re.fullmatch(r"\s*(-?\d+)\s*([kmgt]?)i?b?\s*", configured.lower()).groups()
+    value = int(number) * 1024 ** " kmgt".index(unit or " ")
+    return max(value, DEFAULT_BROADCAST_LIMIT) if value >= 0 else -1
 
 
 def broadcast_if_small(df: DataFrame, rows: int, bytes_per_row: int, limit: int | None = None) -> DataFrame:

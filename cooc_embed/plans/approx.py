@@ -7,11 +7,10 @@
 * distinct tokens: HyperLogLog++ (``approx_count_distinct``) per collection;
 * total cost: a keyed Bernoulli sample of cells, scaled up (small matrices are
   read whole);
-* nearest words and expected places: float32 matrix products choose the
-  candidates, exact float64 arithmetic gives the reported values; large
-  vocabularies are sampled for the place;
-* top pairs: each task keeps only its largest exact pair counts, so one pass
-  ships a bounded summary per task instead of every distinct pair.
+* nearest words: float32 matrix products choose the candidates, exact float64
+  arithmetic gives the reported values;
+* expected places: the words ahead are counted, no vocabulary is ranked;
+* top pairs: one pass over pair occurrences, counted in each task first.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 from cooc_embed.functions.random import keyed_uniform
 from cooc_embed.functions.text import token_array
-from cooc_embed.operators import approx_kernels as kernels
 from cooc_embed.operators import evaluation as ev
 from cooc_embed.operators import gradient_kernels
 from cooc_embed.operators.joins import broadcast_if_small
@@ -98,29 +96,20 @@ def approx_nearest_words(spark: SparkSession, data_dir: str, run_id: int = RUN_I
 
 
 def approx_expected_rank(spark: SparkSession, data_dir: str, run_id: int = RUN_ID) -> DataFrame:
-    """(question_id, place, candidates): the place estimated on a keyed sample of large vocabularies."""
+    """(question_id, place, candidates): the words ahead of the expected one, counted without a ranking."""
     job = Evaluation.for_run(spark, data_dir, run_id)
-    n = job.candidates
-    fraction = min(1.0, SAMPLE_TARGET / max(n, 1))
-    vectors = job.vectors
-    if fraction < 1.0:
-        vectors = vectors.where(keyed_uniform(F.concat(F.lit("rank:"), F.col("word"))) < F.lit(fraction))
     ok = job.resolved.where(F.col("status") == "ok")
-    partials = ev.score_questions(ok, vectors, 1, job.dim)
-    places = ev.places_from_partials(partials)
+    places = ev.places_from_partials(ev.score_questions(ok, job.vectors, 1, job.dim))
     return ok.select("question_id").join(places, "question_id", "left").select(
-        "question_id",
-        F.round(F.coalesce("place", F.lit(0)) / F.lit(fraction)).cast("long").alias("place"),
-        F.lit(n).cast("long").alias("candidates"),
+        "question_id", F.coalesce("place", F.lit(0)).cast("long").alias("place"), F.lit(job.candidates).cast("long").alias("candidates")
     )
 
 
-def approx_top_pairs(spark: SparkSession, data_dir: str, k: int = 20, keep: int = 2000) -> DataFrame:
-    """(rank, word_a, word_b, x): largest cells from per-task summaries of pair occurrences."""
+def approx_top_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """(rank, word_a, word_b, x): largest cells, counted in each task before the shuffle."""
     job = CorpusCount(read_table(spark, data_dir, "corpus_lines"))
     pairs = job.pairs().select("word_i", "word_j")
-    summaries = pairs.mapInArrow(kernels.pair_summary_kernel(keep), kernels.PAIR_SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word_i", "word_j").agg(F.sum("x").alias("x"))
+    merged = pairs.groupBy("word_i", "word_j").agg(F.count("*").alias("x"))
     words = job.vocab.select("word_id", "word")
     top = (
         merged.orderBy(F.desc("x"), "word_i", "word_j").limit(k)

@@ -259,7 +259,7 @@ def learn_word_vectors(
 
     Full-batch steps (every cell every iteration) with a step of 0.1, in rounds
     of 15 iterations that continue the step schedule; stops at the first round
-    that reaches the target.
+    that reaches the target, and raises if ``max_rounds`` do not reach it.
     """
     inputs = SavedInputs(spark, data_dir)
     params = tr.TrainParams(dim=dim, fraction=1.0, step_size=STEP_SIZE, iterations=15)
@@ -273,5 +273,7 @@ def learn_word_vectors(
         )
         if tr.total_cost(weighted, model, dim, rows) <= target:
             break
+    else:
+        raise RuntimeError(f"the cost is still above {target:.6g}, half of its start, after {max_rounds} rounds")
     out_dir = out_dir or new_output_dir(spark, "learn_word_vectors")
     return write_table(model.select("word_id", "word", "vector", "bias"), f"{out_dir}/model")

@@ -104,3 +104,37 @@ def test_incremental_matrix_across_batches_and_restarts(spark, data_root):
     want = CorpusCount(every, min_count=2, window=15).matrix
     got = job.matrix()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_feed_reads_a_folder_of_part_files_and_resumes(spark, data_root, tmp_path):
+    from cooc_embed.plans import counting, streaming
+    from cooc_embed.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "corpus_lines")
+    lines.repartition(3).write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    key = ["file_id", "line_no", "line"]
+    want = sorted(counting.read_corpus(spark, f"{data_root}/sf0.001").select(*key).collect())
+    for _ in range(2):  # the second call goes on where the first one stopped
+        got = streaming.stream_corpus_ingest(spark, str(tmp_path), out_dir=f"{tmp_path}/out").select(*key).collect()
+        assert sorted(got) == want
+
+
+def test_pairs_of_far_segments_count(spark):
+    from cooc_embed.streaming.segments import inner_pairs
+
+    rows = [(file_id, seg, 1, "stone river") for file_id, seg in ((1, 0), (1, 1 << 21), (2**40, 5))]
+    counts, _ = inner_pairs(spark.createDataFrame(rows, "file_id long, seg long, line_no long, line string"), 15)
+    assert sorted((r.file_id, r.seg, r.x) for r in counts.collect()) == [(1, 0, 1), (1, 1 << 21, 1), (2**40, 5, 1)]
+
+
+def test_broadcast_threshold_forms(spark):
+    from cooc_embed.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_limit
+
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        for value, limit in (("-1", -1), ("200MB", 200 << 20), ("10MB", DEFAULT_BROADCAST_LIMIT), ("1g", 1 << 30)):
+            spark.conf.set(name, value)
+            assert broadcast_limit(spark) == limit
+    finally:
+        spark.conf.set(name, before)
