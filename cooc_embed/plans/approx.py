@@ -5,8 +5,7 @@
   candidates, which are then counted exactly against a broadcast list whose
   size is bounded by 1/support;
 * distinct tokens: HyperLogLog++ (``approx_count_distinct``) per collection;
-* total cost: a keyed Bernoulli sample of cells, scaled up (small matrices are
-  read whole);
+* total cost: a keyed Bernoulli sample of a fixed expected number of cells, scaled up;
 * nearest words: float32 matrix products choose the candidates, exact float64
   arithmetic gives the reported values;
 * expected places: the words ahead are counted, no vocabulary is ranked;
@@ -30,7 +29,8 @@ from cooc_embed.plans.evaluation import Evaluation, RUN_ID
 from cooc_embed.plans.saved_inputs import SavedInputs
 from cooc_embed.sources.tables import read_table
 
-SAMPLE_TARGET = 200_000
+#: Expected number of sampled cells.  The error depends on it, not on the matrix size.
+SAMPLE_CELLS = 200_000
 
 
 def approx_word_counts(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
@@ -62,7 +62,7 @@ def approx_distinct_tokens(spark: SparkSession, data_dir: str, rsd: float = 0.00
     )
 
 
-def approx_total_cost(spark: SparkSession, data_dir: str, run_id: int = RUN_ID) -> DataFrame:
+def approx_total_cost(spark: SparkSession, data_dir: str, run_id: int = RUN_ID, sample_cells: int = SAMPLE_CELLS) -> DataFrame:
     """(cost, cells): the cost of a checkpoint estimated from a sample of cells; cells is exact."""
     inputs = SavedInputs(spark, data_dir)
     run = inputs.run(run_id)
@@ -76,9 +76,9 @@ def approx_total_cost(spark: SparkSession, data_dir: str, run_id: int = RUN_ID)
         .join(broadcast_if_small(ids.withColumnRenamed("word_id", "word_j"), n_ids, 16), "word_j")
     )
     n_used = used.count()
-    fraction = min(1.0, SAMPLE_TARGET / max(n_used, 1))
+    fraction = min(1.0, sample_cells / max(n_used, 1))
     key = F.concat(F.lit("cost:"), F.col("word_i").cast("string"), F.lit(":"), F.col("word_j").cast("string"))
-    sample = used if fraction >= 1.0 else used.where(keyed_uniform(key) < F.lit(fraction))
+    sample = used.where(keyed_uniform(key) < F.lit(fraction))
     joined = attach_parameters(with_weights(sample), model, dim, n_ids).select(
         "weight", "log_x", "v_i", "b_i", "v_j", "b_j"
     )

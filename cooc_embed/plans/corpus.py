@@ -22,6 +22,7 @@ from cooc_embed.operators.tokens import (
 )
 from cooc_embed.operators.vocabulary import build_vocabulary
 from cooc_embed.sources.corpus import clean_lines
+from cooc_embed.sources.tables import table_path
 from cooc_embed.workspace import cut, new_output_dir, write_table
 
 
@@ -103,13 +104,14 @@ class CorpusCount:
         return cut(count_cells(self.pairs()))
 
     def write(self, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, str]:
-        """Write the vocabulary and the matrix as Parquet tables; returns both, read back."""
+        """Write vocabulary and matrix, and return both, read back.  They are named as the
+        tables of a data folder, so training can start from ``out_dir``."""
         out_dir = out_dir or new_output_dir(self.spark, "count_corpus")
-        vocab = write_table(self.vocab, f"{out_dir}/vocabulary")
+        vocab = write_table(self.vocab, table_path(out_dir, "saved_vocab"))
         if "matrix" in self.__dict__:
-            matrix = write_table(self.matrix, f"{out_dir}/matrix")
+            matrix = write_table(self.matrix, table_path(out_dir, "saved_cooc"))
         else:
             # computed straight into the output table, which then serves as the materialised matrix
-            matrix = write_table(count_cells(self.pairs()), f"{out_dir}/matrix")
+            matrix = write_table(count_cells(self.pairs()), table_path(out_dir, "saved_cooc"))
             self.__dict__["matrix"] = matrix
         return vocab, matrix, out_dir

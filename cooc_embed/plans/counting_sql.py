@@ -178,3 +178,13 @@ per AS (SELECT collection, token AS word, count(*) AS n FROM tc WHERE token IN (
 SELECT p.collection, p.word, p.n, p.n / t.total AS share
 FROM per p JOIN totals t ON p.collection IS NOT DISTINCT FROM t.collection
 """
+
+VOCABULARY_DIFF_SQL = "WITH" + CORPUS_CTES + r"""
+, per AS (
+  SELECT token AS word, count(*) FILTER (collection = 'magazine') AS n_before,
+         count(*) FILTER (collection = 'newspaper') AS n_after
+  FROM tokens JOIN corpus_files USING (file_id) GROUP BY token
+)
+SELECT word, CASE WHEN n_after >= 5 THEN 'enters' ELSE 'leaves' END AS change, n_before, n_after
+FROM per WHERE regexp_full_match(word, '[a-z]{2,}') AND (n_before >= 5) <> (n_after >= 5)
+"""

@@ -14,9 +14,9 @@ from cooc_embed.operators import training as tr
 from cooc_embed.operators.ordering import place_within
 from cooc_embed.plans.corpus import CorpusCount
 from cooc_embed.plans.saved_inputs import SavedInputs
-from cooc_embed.plans.training import DEFAULTS, history_frame
+from cooc_embed.plans.training import DEFAULTS, history_frame, training_history, training_history_resumed
 from cooc_embed.sources.tables import read_table
-from cooc_embed.sources.saved import QUESTION_WORDS, missing_words
+from cooc_embed.sources.saved import QUESTION_WORDS, missing_words, normalised
 from cooc_embed.workspace import cut, new_output_dir, write_table
 
 RUN_ID = 13
@@ -185,6 +185,21 @@ def nearest_words(spark: SparkSession, data_dir: str, run_id: int = RUN_ID, k: i
     return ev.nearest_words(words, job.vectors, k, job.dim)
 
 
+def nearest_words_for(
+    spark: SparkSession, data_dir: str, run_id: int = RUN_ID, k: int = TOP_K, out_dir: str | None = None
+) -> DataFrame:
+    """(word, rank, neighbour, distance): the k nearest words of every word in ``lookup_words``.
+
+    Case, repeats and spaces around a word do not matter.  Listed words without a usable
+    vector are written to ``without_vector``."""
+    job = Evaluation.for_run(spark, data_dir, run_id)
+    words = read_table(spark, data_dir, "lookup_words").select(normalised("word")).where("word <> ''").distinct()
+    usable = job.vectors.where("norm > 0").select("word")
+    out_dir = out_dir or new_output_dir(spark, "nearest_words_for")
+    write_table(words.join(usable, "word", "left_anti"), f"{out_dir}/without_vector")
+    return ev.nearest_words(words, job.vectors, k, job.dim)
+
+
 def evaluate_analogies(spark: SparkSession, data_dir: str, run_id: int = RUN_ID, out_dir: str | None = None) -> DataFrame:
     """Evaluation job: status, signed gap, place of the expected word and top 10 per question; written."""
     report = Evaluation.for_run(spark, data_dir, run_id).report()
@@ -301,3 +316,32 @@ def corpus_to_analogies(
     inputs = SavedInputs(spark, data_dir)
     report = Evaluation(inputs, model, inputs.questions(), train_params.dim).report()
     return write_table(report, f"{out_dir}/report")
+
+
+def three_run_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Count a corpus, train, resume twice and score analogies after each run.
+
+    Every stage reads what the one before it wrote to ``out_dir``.  Returns (run,
+    initial_cost, final_cost, cost_per_word, answerable, mean_place); the report of each
+    run on the single questions is written as ``report-{run}``."""
+    out_dir = out_dir or new_output_dir(spark, "three_run_experiment")
+    CorpusCount(read_table(spark, data_dir, "corpus_lines")).write(out_dir)
+    questions = cut(load_questions(spark, data_dir))
+    rows = []
+    for run in (1, 2, 3):
+        if run == 1:
+            history = training_history(spark, out_dir, out_dir, **params)
+            first, last = history.agg(F.min_by("cost", "iteration"), F.max_by("cost", "iteration")).first()
+        else:
+            steps = {k: v for k, v in params.items() if k in ("iterations", "step_size")}
+            history = training_history_resumed(spark, out_dir, run - 1, out_dir=out_dir, **steps)
+            first = history.where(F.col("run_id") == run - 1).first()["cost"]
+            last = history.agg(F.max_by("cost", "iteration")).first()[0]
+        inputs = SavedInputs(spark, out_dir)
+        job = Evaluation(inputs, inputs.checkpoint(run).kept, questions, int(inputs.run(run)["dim"]))
+        report = write_table(job.report(), f"{out_dir}/report-{run}")
+        ok = report.where("status = 'ok'").agg(F.count("*"), F.avg("place")).first()
+        rows.append((run, first, last, last / inputs.vocab_size, *ok))
+    return spark.createDataFrame(
+        rows, "run int, initial_cost double, final_cost double, cost_per_word double, answerable bigint, mean_place double"
+    )

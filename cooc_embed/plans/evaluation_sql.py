@@ -165,3 +165,16 @@ SELECT a.word_id, a.word,
        b.bias - a.bias AS bias_change
 FROM models a JOIN models b ON b.word_id = a.word_id AND b.run_id = 13 WHERE a.run_id = 12
 """
+
+NEAREST_LISTED_SQL = "WITH" + EVAL_CTES + r"""
+, listed AS (SELECT DISTINCT lower(regexp_replace(word, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS word FROM lookup_words),
+pairs AS (
+  SELECT q.word, n.word AS neighbour,
+         1 - list_dot_product(v.vector, n.vector) / (v.norm * n.norm) AS distance
+  FROM listed q JOIN vecs v ON v.run_id = 13 AND v.word = q.word AND v.norm > 0
+  JOIN vecs n ON n.run_id = 13 AND n.norm > 0 AND n.word <> q.word
+)
+SELECT word, rank::INTEGER AS rank, neighbour, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY distance, neighbour) AS rank FROM pairs)
+WHERE rank <= 10
+"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cooc_embed.operators import matrix as ops
+from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.operators.objective import with_weights
 from cooc_embed.plans.saved_inputs import SavedInputs
 from cooc_embed.workspace import new_output_dir, write_table
@@ -52,3 +54,17 @@ def word_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_weights(spark: SparkSession, data_dir: str, x_max: float = 100.0, alpha: float = 0.75) -> DataFrame:
     return with_weights(SavedInputs(spark, data_dir).cells, x_max, alpha)
+
+
+def pair_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word_a, word_b, x, expected, pmi): each cell against the count that chance would give it."""
+    inputs = SavedInputs(spark, data_dir)
+    words = broadcast_if_small(ops.degrees(inputs.cells, inputs.vocab), inputs.vocab_size, 64)
+    total = inputs.cells.agg(F.sum("x")).first()[0] or 0
+    side_a = words.select(F.col("word_id").alias("word_i"), F.col("word").alias("word_a"), F.col("mass").alias("mass_a"))
+    side_b = words.select(F.col("word_id").alias("word_j"), F.col("word").alias("word_b"), F.col("mass").alias("mass_b"))
+    expected = F.col("mass_a").cast("double") * F.col("mass_b") / F.lit(2.0 * total)
+    return (
+        inputs.cells.join(side_a, "word_i").join(side_b, "word_j").withColumn("expected", expected)
+        .select("word_a", "word_b", "x", "expected", F.log(F.col("x") / F.col("expected")).alias("pmi"))
+    )

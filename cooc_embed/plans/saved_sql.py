@@ -177,3 +177,15 @@ words AS (
 SELECT i.iteration, coalesce(s.n, 0) AS batch_cells, coalesce(w.n, 0) AS words_hit, 2 * coalesce(s.n, 0) AS hits
 FROM its i LEFT JOIN sizes s USING (iteration) LEFT JOIN words w USING (iteration)
 """
+
+PAIR_ASSOCIATIONS_SQL = "WITH" + SAVED_CTES + r"""
+, ends AS (SELECT word_i AS w, x FROM cells UNION ALL SELECT word_j, x FROM cells),
+mass AS (SELECT w, sum(x) AS mass FROM ends GROUP BY w),
+chance AS (
+  SELECT a.word AS word_a, b.word AS word_b, x,
+         ma.mass::DOUBLE * mb.mass / (2.0 * (SELECT sum(x) FROM cells)) AS expected
+  FROM cells JOIN vocab a ON a.word_id = word_i JOIN vocab b ON b.word_id = word_j
+  JOIN mass ma ON ma.w = word_i JOIN mass mb ON mb.w = word_j
+)
+SELECT word_a, word_b, x, expected, ln(x / expected) AS pmi FROM chance
+"""

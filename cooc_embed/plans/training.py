@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cooc_embed.operators import training as tr
 from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.operators.matrix import both_ends
 from cooc_embed.operators.objective import attach_parameters, with_losses, with_weights
+from cooc_embed.plans.runs import next_run_id, save_run
 from cooc_embed.plans.saved_inputs import SavedInputs
 from cooc_embed.sources.saved import load_all_checkpoints
 from cooc_embed.workspace import cut, new_output_dir, write_table
@@ -48,10 +50,17 @@ def cell_losses(
     return with_losses(joined, dim).select("word_i", "word_j", "x", "weight", "residual", "loss")
 
 
-def total_cost(spark: SparkSession, data_dir: str, x_max: float = 100.0, alpha: float = 0.75) -> DataFrame:
-    """Cost of every saved checkpoint on the saved matrix: (run_id, cells_used, cells_skipped, cost, cost_per_word)."""
+def total_cost(
+    spark: SparkSession, data_dir: str, x_max: float = 100.0, alpha: float = 0.75, run_ids: list[int] | None = None
+) -> DataFrame:
+    """Cost of saved checkpoints on the saved matrix: (run_id, cells_used, cells_skipped, cost, cost_per_word).
+
+    All checkpoints, or those of ``run_ids``."""
     inputs = SavedInputs(spark, data_dir)
-    models = cut(load_all_checkpoints(inputs.table("saved_vectors"), inputs.table("train_runs"), inputs.vocab))
+    saved_vectors = inputs.table("saved_vectors")
+    if run_ids is not None:
+        saved_vectors = saved_vectors.where(F.col("run_id").isin(run_ids))
+    models = cut(load_all_checkpoints(saved_vectors, inputs.table("train_runs"), inputs.vocab))
     cells = with_weights(inputs.cells, x_max, alpha)
     n_cells = cells.count()
     words = inputs.vocab_size
@@ -68,7 +77,7 @@ def total_cost(spark: SparkSession, data_dir: str, x_max: float = 100.0, alpha:
         .groupBy("run_id")
         .agg(F.sum("cells").alias("cells_used"), F.sum("cost").alias("cost"))
     )
-    runs = inputs.table("saved_vectors").select("run_id").distinct()
+    runs = saved_vectors.select("run_id").distinct()
     return runs.join(per_run, "run_id", "left").select(
         "run_id",
         F.coalesce("cells_used", F.lit(0)).cast("long").alias("cells_used"),
@@ -169,13 +178,15 @@ def history_frame(spark: SparkSession, records: list[tr.IterationRecord], words:
 
 
 def _train_saved(spark, data_dir, params: tr.TrainParams, out_dir: str | None, job: str):
+    started_at = datetime.now(timezone.utc)
     inputs = SavedInputs(spark, data_dir)
     start = tr.init_model(inputs.vocab, params.dim, params.seed)
     model, history, _ = tr.train(inputs.cells, start, params)
     out_dir = out_dir or new_output_dir(spark, job)
-    model = write_table(model.select("word_id", "word", "vector", "bias"), f"{out_dir}/model")
-    hist = write_table(history_frame(spark, history, inputs.vocab_size), f"{out_dir}/history")
-    return model, hist
+    run_id = next_run_id(spark, data_dir, out_dir)
+    hist = write_table(history_frame(spark, history, inputs.vocab_size), f"{out_dir}/history-{run_id}")
+    save_run(model, params, run_id, out_dir, started_at)
+    return model.select("word_id", "word", "vector", "bias"), hist
 
 
 def train_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
@@ -194,16 +205,12 @@ class CheckpointMismatch(ValueError):
     """The checkpoint to resume from does not fit the dictionary or its run's dimension."""
 
 
-def resume_training(
-    spark: SparkSession,
-    data_dir: str,
-    run_id: int = RUN_ID,
-    iterations: int = 15,
-    start_iteration: int = 1,
-    step_size: float = STEP_SIZE,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Continue a saved checkpoint for more iterations; writes the new checkpoint and its lineage."""
+def _resume(
+    spark, data_dir: str, run_id: int, iterations: int, start_iteration: int, step_size: float,
+    out_dir: str, track_cost: bool,
+) -> tuple[DataFrame, list[tr.IterationRecord], SavedInputs]:
+    """Train on from a saved checkpoint and save the result as a run whose parent it is."""
+    started_at = datetime.now(timezone.utc)
     inputs = SavedInputs(spark, data_dir)
     run = inputs.run(run_id)
     if run is None:
@@ -221,17 +228,61 @@ def resume_training(
         fraction=float(run["fraction"]), iterations=iterations, step_size=step_size,
         start_iteration=start_iteration,
     )
-    model, history, _ = tr.train(inputs.cells, start, params, track_cost=False)
+    model, history, _ = tr.train(inputs.cells, start, params, track_cost=track_cost)
+    save_run(model, params, next_run_id(spark, data_dir, out_dir), out_dir, started_at, run_id)
+    return model.select("word_id", "word", "vector", "bias"), history, inputs
+
+
+def resume_training(
+    spark: SparkSession,
+    data_dir: str,
+    run_id: int = RUN_ID,
+    iterations: int = 15,
+    start_iteration: int = 1,
+    step_size: float = STEP_SIZE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Continue a saved checkpoint for more iterations; the new one names it as its parent."""
     out_dir = out_dir or new_output_dir(spark, "resume_training")
-    model = write_table(model.select("word_id", "word", "vector", "bias"), f"{out_dir}/model")
-    lineage = spark.createDataFrame(
-        [(int(run_id), params.step_size, params.fraction, params.x_max, params.alpha,
-          params.iterations, params.dim, params.start_iteration)],
-        "parent_run_id bigint, step_size double, fraction double, x_max double, alpha double, "
-        "iterations int, dim int, start_iteration int",
-    )
-    write_table(lineage, f"{out_dir}/run")
-    return model
+    return _resume(spark, data_dir, run_id, iterations, start_iteration, step_size, out_dir, False)[0]
+
+
+RESUMED_SCHEMA = (
+    "iteration int, run_id bigint, t int, step double, batch_cells bigint, words_hit bigint, "
+    "cost double, cost_per_word double"
+)
+
+
+def training_history_resumed(
+    spark: SparkSession,
+    data_dir: str,
+    run_id: int = RUN_ID,
+    iterations: int = 15,
+    start_iteration: int = 1,
+    step_size: float = STEP_SIZE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The cost at the end of a run's ancestors and of the run, then after each new iteration; written.
+
+    ``iteration`` counts through the whole chain.  Runs whose model was not saved have no
+    row, but their iterations count."""
+    out_dir = out_dir or new_output_dir(spark, "training_history_resumed")
+    _, history, inputs = _resume(spark, data_dir, run_id, iterations, start_iteration, step_size, out_dir, True)
+    chain, at = [], inputs.run(run_id)
+    while at is not None and at["run_id"] not in [r["run_id"] for r in chain]:
+        chain.append(at)
+        at = inputs.run(at["parent_run_id"]) if at["parent_run_id"] is not None else None
+    costs = total_cost(spark, data_dir, run_ids=[r["run_id"] for r in chain])
+    costs = {r["run_id"]: r for r in costs.collect()}  # one row for each run of the chain
+    rows, done = [], 0
+    for run in reversed(chain):
+        done += run["iterations"]
+        if run["run_id"] in costs:
+            saved = costs[run["run_id"]]
+            rows.append((done, run["run_id"], None, None, None, None, saved["cost"], saved["cost_per_word"]))
+    for k, r in enumerate(history[1:], 1):
+        rows.append((done + k, None, r.iteration, r.step, r.batch_cells, r.words_hit, r.cost, r.cost / inputs.vocab_size))
+    return write_table(spark.createDataFrame(rows, RESUMED_SCHEMA), f"{out_dir}/history-after-{run_id}")
 
 
 def step_size_sweep(

@@ -70,6 +70,8 @@ ANALOGY_QUESTIONS = T.StructType(
     ]
 )
 
+LOOKUP_WORDS = T.StructType([T.StructField("entry_id", T.LongType()), T.StructField("word", T.StringType())])
+
 VOCAB = T.StructType(
     [
         T.StructField("word", T.StringType()),

@@ -128,7 +128,7 @@ def missing_words(model: DataFrame, vocab: DataFrame) -> DataFrame:
     return vocab.join(model.select("word_id"), "word_id", "left_anti")
 
 
-def _normalise(c: str) -> Column:
+def normalised(c: str) -> Column:
     # Trim Unicode white space at both ends, then lower-case; inner characters stay.
     return F.lower(F.regexp_replace(F.col(c), r"(?U)\A\s+|\s+\z", "")).alias(c)
 
@@ -139,7 +139,7 @@ QUESTION_WORDS = ["a", "b", "c", "expected"]
 def load_questions(analogy_questions: DataFrame) -> DataFrame:
     """One row per question_id with normalised words and a status ('ok' or 'invalid')."""
     distinct = analogy_questions.dropDuplicates(["question_id"])
-    norm = distinct.select("question_id", "section", *[_normalise(c) for c in QUESTION_WORDS])
+    norm = distinct.select("question_id", "section", *[normalised(c) for c in QUESTION_WORDS])
     bad = None
     for c in QUESTION_WORDS:
         cond = F.col(c).isNull() | (F.col(c) == "")

@@ -14,6 +14,7 @@ DECLARED = {
     "saved_vectors": schemas.SAVED_VECTORS,
     "train_runs": schemas.TRAIN_RUNS,
     "analogy_questions": schemas.ANALOGY_QUESTIONS,
+    "lookup_words": schemas.LOOKUP_WORDS,
 }
 
 

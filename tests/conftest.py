@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "corpus_lines", "corpus_files", "saved_vocab", "saved_cooc",
-    "saved_vectors", "train_runs", "analogy_questions",
+    "saved_vectors", "train_runs", "analogy_questions", "lookup_words",
 ]
 
 
