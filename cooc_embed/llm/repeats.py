@@ -6,9 +6,11 @@ earlier in the table: in a document with a smaller id, or earlier in the same on
 Every run of ``length`` words holds one anchor, the least code among its sequences of
 ``anchor`` words, so equal runs have equal anchors.  Anchors are counted over all
 documents; those seen twice are the seeds.  From each seed the match is extended to
-both sides over all runs that hold it, each compared with the first place of the same
-words, and overlapping runs merge into maximal repeats.  Groups are only ever counted
-and compared with their first member, so large ones never meet in one task.
+both sides over all runs that hold it, and overlapping runs merge into maximal repeats.
+
+Only the first place of each run's words is looked for, which is a plain minimum: large
+groups never meet in one task, and copies send nothing on.  A document gets back the
+runs that are first in it; all its other runs around seeds are repeats.
 """
 
 from __future__ import annotations
@@ -60,18 +62,22 @@ def anchor_kernel(length: int, anchor: int):
     return kernel
 
 
+def seeded(words: np.ndarray, length: int, anchor: int, seeds: np.ndarray) -> np.ndarray:
+    """The word numbers, from 0, at which a run of ``length`` words around a seed starts."""
+    if len(words) < length:
+        return np.empty(0, np.int64)
+    return np.flatnonzero(passes(seeds, _least(sequence_codes(words, anchor), length - anchor + 1)))
+
+
 def run_kernel(length: int, anchor: int, seeds):
     """Texts -> code and place of every run of words around a seed."""
-    width = length - anchor + 1
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, found = WordHasher(), seeds.value
+        hasher = WordHasher()
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), texts(batch.column("text"))):
                 words = hasher.words(text)[0]
-                if len(words) < length:
-                    continue
-                start = np.flatnonzero(passes(found, _least(sequence_codes(words, anchor), width)))
+                start = seeded(words, length, anchor, seeds.value)
                 if len(start):
                     place = start + ((zlib.crc32(text) & 0x7FFFFFFF) << 32)
                     yield pa.RecordBatch.from_arrays(
@@ -82,46 +88,55 @@ def run_kernel(length: int, anchor: int, seeds):
     return kernel
 
 
-def repeated_runs(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``(doc_id, text_code, starts)``: the word numbers, from 0, at which a run of
-    ``length`` words starts that also starts earlier.  Documents without any are absent."""
-    spark = documents.sparkSession
-    rows = documents.select("doc_id", "text")
-    anchors = rows.select("text").mapInArrow(anchor_kernel(length, anchor), "code long")
-    seeds = anchors.groupBy("code").count().where("count > 1").select("code")
-    found = spark.sparkContext.broadcast(code_filter(seeds, filter_bits))
-    runs = cut(rows.mapInArrow(run_kernel(length, anchor, found), "code long, doc_id long, place long"))
-    first = (
-        runs.groupBy("code").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("code", "first")
-    )
-    # stored, so that the join below reads both sides anew and can split frequent codes
-    first = cut(first)
+def range_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets of numbers -> their ranges, as first and one past the last of each in turn."""
+    for batch in batches:
+        ranges = []
+        for starts in batch.column("starts"):
+            starts = np.sort(starts.values.to_numpy())
+            gaps = np.flatnonzero(np.diff(starts) != 1)
+            ranges.append(np.column_stack([starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + 1]).ravel())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_code"), pa.array(ranges, pa.list_(pa.int32()))], ["doc_id", "text_code", "firsts"]
+        )
+
+
+def first_runs(documents: DataFrame, seeds, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+    """``(doc_id, text_code, firsts)``: the ranges of word numbers at which runs around
+    ``seeds`` start that do not start earlier.  Documents without any are absent."""
+    runs = documents.select("doc_id", "text").mapInArrow(run_kernel(length, anchor, seeds), "code long, doc_id long, place long")
     return (
-        runs.join(first, "code").where(F.struct("doc_id", "place") > F.col("first"))
+        runs.groupBy("code").agg(F.min(F.struct("doc_id", "place")).alias("first")).select("first.*")
         .groupBy("doc_id", F.expr("shiftright(place, 32)").alias("text_code"))
         .agg(F.collect_set(F.expr("cast(place & 4294967295 AS int)")).alias("starts"))
+        .mapInArrow(range_kernel, "doc_id long, text_code long, firsts array<int>")
     )
 
 
-def _removed(n_words: int, starts, length: int) -> np.ndarray:
-    """Which words the runs that begin at ``starts`` cover."""
-    edges = np.zeros(n_words + 1, np.int64)
-    starts = np.asarray(starts, np.int64)
+def _covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the numbers below ``n`` lie in a range."""
+    edges = np.zeros(n + 1, np.int64)
     np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + length, -1)
+    np.add.at(edges, ends, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
-def keep_kernel(length: int, digest: bool):
+def keep_kernel(length: int, anchor: int, seeds, digest: bool):
+    """Texts and their first runs -> the words that no repeated run covers."""
+
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
         for batch in batches:
             total, gone, kept = [], [], []
-            for text, starts in zip(texts(batch.column("text")), batch.column("starts")):
+            for text, firsts in zip(texts(batch.column("text")), batch.column("firsts")):
                 words = text.tobytes().split()
                 n = len(words)
-                if starts.is_valid:
-                    removed = _removed(n, starts.values.to_numpy(), length)
+                starts = seeded(hasher.words(text)[0], length, anchor, seeds.value) if n >= length else ()
+                if len(starts) and firsts.is_valid:
+                    ranges = firsts.values.to_numpy()
+                    starts = starts[~_covered(n, ranges[::2], ranges[1::2])[starts]]
+                if len(starts):
+                    removed = _covered(n, starts, starts + length)
                     words = [w for w, out in zip(words, removed.tolist()) if not out]
                 total.append(n)
                 gone.append(n - len(words))
@@ -135,7 +150,7 @@ def keep_kernel(length: int, digest: bool):
     return kernel
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, digest: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, digest: bool = False, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)``, one row per row of ``documents``.
 
     ``kept`` holds the words that stay, joined by single spaces, or their SHA-256 if
@@ -143,10 +158,13 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
     A null or empty text has no words.  Rows that repeat an id with the same text count
     as one document and get equal results; different texts under one id are told apart
     and ordered by their CRC-32.  A null id sorts first."""
-    starts = cut(repeated_runs(documents, length, anchor))
     rows = documents.select("doc_id", "text", text_code().bitwiseAND(0x7FFFFFFF).alias("text_code"))
-    size = starts.agg(F.avg(F.size("starts"))).first()[0] or 0
-    rows = join_small(rows, starts, ["doc_id", "text_code"], "left", 64 + int(4 * size))
-    return rows.select("doc_id", "text", "starts").mapInArrow(
-        keep_kernel(length, digest), "doc_id long, n_words long, n_removed long, kept string"
+    anchors = rows.select("text").mapInArrow(anchor_kernel(length, anchor), "code long")
+    repeated = anchors.groupBy("code").count().where("count > 1").select("code")
+    seeds = documents.sparkSession.sparkContext.broadcast(code_filter(repeated, filter_bits))
+    firsts = cut(first_runs(documents, seeds, length, anchor))
+    size = firsts.agg(F.avg(F.size("firsts"))).first()[0] or 0
+    rows = join_small(rows, firsts, ["doc_id", "text_code"], "left", 64 + int(4 * size))
+    return rows.select("doc_id", "text", "firsts").mapInArrow(
+        keep_kernel(length, anchor, seeds, digest), "doc_id long, n_words long, n_removed long, kept string"
     )
