@@ -1,6 +1,7 @@
 """Near-duplicate vectors, found through a pivot-permutation index.
 
-A vector is described by the reference vectors (pivots) nearest to it.  Inverted lists
+A vector is described by the reference vectors (pivots) nearest to it.  Pivots lie apart:
+among many in one dense group, near copies would each pick others.  Inverted lists
 hold the vectors of each label and pivot; vectors that meet in a list and share two
 pivots or more are candidates, and their cosine is then computed in double precision.
 A pair counts in the list of its first common pivot only, so nothing is counted twice
@@ -21,8 +22,10 @@ from cooc_embed.llm.tables import components
 from cooc_embed.llm.wordhash import longs, nested
 from cooc_embed.workspace import cut
 
-#: Pivots, a sample of the vectors; how many describe each vector; how many to share.
+#: Pivots, from a sample of the vectors; how many describe each vector; how many to share.
 PIVOTS, NEAREST, SHARED = 128, 8, 2
+#: Vectors drawn for each pivot, and the cosine to another pivot from which one is passed over.
+DRAWN, APART = 8, 0.8
 BLOCK = 2000
 SIMILARITY = 0.93
 
@@ -40,6 +43,16 @@ def _unit(column) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def lying_apart(drawn: np.ndarray, most: int) -> np.ndarray:
+    """The first ``most`` unit vectors whose cosine to all chosen before is below ``APART``."""
+    free, chosen = np.ones(len(drawn), bool), []
+    while free.any() and len(chosen) < most:
+        chosen.append(int(free.argmax()))
+        free &= drawn @ drawn[chosen[-1]] < APART
+        free[chosen[-1]] = False
+    return drawn[chosen]
+
+
 def index_kernel(pivots: np.ndarray, nearest: int):
     """Vectors -> their nearest pivots, as a list and as two longs of bits."""
 
@@ -115,13 +128,13 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY, pivots:
     ``component_id`` is the smallest id that links reach.  Vectors that are null or zero
     or hold null or non-finite components, and those without a label, link with nothing.
     Of rows that repeat an id the greatest counts; rows without an id become one row.
-    At most 128 ``pivots`` are drawn, by a hash of the id."""
+    At most 128 ``pivots`` are chosen, from a sample by a hash of the id."""
     rows = cut(vectors.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.*"))
     whole = usable(rows)
-    drawn = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(pivots, 128)).select("embedding").collect()
+    drawn = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(DRAWN * min(pivots, 128)).select("embedding").collect()
     size = len(drawn[0][0]) if drawn else 1
     chosen = [r[0] for r in drawn if len(r[0]) == size]
-    points = _unit(chosen) if chosen else np.ones((1, 1))
+    points = lying_apart(_unit(chosen), min(pivots, 128)) if chosen else np.ones((1, 1))
     kind = dict(rows.dtypes)
     schema = f"vec_id long, label {kind['label']}, embedding {kind['embedding']}, near array<long>, low_bits long, high_bits long"
     index = cut(whole.select("vec_id", "label", "embedding").mapInArrow(index_kernel(points, nearest), schema))

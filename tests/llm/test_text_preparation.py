@@ -183,6 +183,17 @@ def test_near_duplicate_vectors(spark):
     assert vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_links_within_one_large_group_of_near_copies(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(1500, 64))
+    x[::3] = x[0] + 0.1 * draw.normal(size=(500, 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93).sum() - len(x)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = vectors.near_duplicates(table).agg(F.sum("n_links")).first()[0]
+    assert 0.98 * near <= found <= near
+
+
 def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 7)
     rows = [(i, [1.0, i / 1e4, 0.0], 5) for i in range(40)]
