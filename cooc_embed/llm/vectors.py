@@ -2,7 +2,7 @@
 
 A vector is described by the reference vectors (pivots) nearest to it.  Pivots lie apart:
 among many in one dense group, near copies would each pick others.  Inverted lists
-hold the vectors of each label and pivot; vectors that meet in a list and share two
+hold the vectors of each label, length and pivot; vectors that meet in a list and share two
 pivots or more are candidates, and their cosine is then computed in double precision.
 A pair counts in the list of its first common pivot only, so nothing is counted twice
 and no pairs are written out: a list yields, for each vector, its number of links and
@@ -43,6 +43,15 @@ def _unit(column) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def sample(vectors: DataFrame, n: int) -> dict[int, np.ndarray]:
+    """About ``n`` unit vectors of each length, by a hash of the id, or all if there are fewer."""
+    sized = vectors.select("vec_id", "embedding", F.size("embedding").alias("size"))
+    share = F.broadcast(sized.groupBy("size").agg((n / F.count("*")).alias("share")))
+    place = F.pmod(F.xxhash64("vec_id"), F.lit(2**40)) / 2**40
+    drawn = sized.withColumn("place", place).join(share, "size").where("place < share").select("size", "place", "embedding").toPandas()
+    return {size: _unit(part["embedding"]) for size, part in drawn.sort_values("place").groupby("size")}
+
+
 def lying_apart(drawn: np.ndarray, most: int) -> np.ndarray:
     """The first ``most`` unit vectors whose cosine to all chosen before is below ``APART``."""
     free, chosen = np.ones(len(drawn), bool), []
@@ -53,25 +62,26 @@ def lying_apart(drawn: np.ndarray, most: int) -> np.ndarray:
     return drawn[chosen]
 
 
-def index_kernel(pivots: np.ndarray, nearest: int):
-    """Vectors -> their nearest pivots, as a list and as two longs of bits."""
+def index_kernel(pivots: dict[int, np.ndarray], nearest: int):
+    """Vectors -> their nearest pivots of the same length, as a list and as two longs of bits."""
 
     def kernel(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
             vectors = batch.column("embedding").to_pandas()
-            near = np.full((len(vectors), min(nearest, len(pivots))), 0)
             sizes = vectors.map(len).to_numpy()
-            same = np.flatnonzero(sizes == pivots.shape[1])
-            if len(same):
-                order = np.argsort(-(_unit(vectors.iloc[same]) @ pivots.T), axis=1, kind="stable")
-                near[same] = order[:, : near.shape[1]]
+            near = [None] * len(vectors)
             bits = np.zeros((len(vectors), 2), np.uint64)
-            for k in near.T:
-                bits[np.arange(len(k)), k // 64] |= np.uint64(1) << (k % 64).astype(np.uint64)
+            for size in np.unique(sizes):
+                same = np.flatnonzero(sizes == size)
+                order = np.argsort(-(_unit(vectors.iloc[same]) @ pivots[size].T), axis=1, kind="stable")[:, :nearest]
+                for k in order.T:
+                    bits[same, k // 64] |= np.uint64(1) << (k % 64).astype(np.uint64)
+                for row, pivots_of_row in zip(same, order.astype(np.uint64)):
+                    near[row] = pivots_of_row
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("vec_id", "label", "embedding")] + [nested(list(near.astype(np.uint64))), longs(bits[:, 0]), longs(bits[:, 1])],
+                [batch.column(c) for c in ("vec_id", "label", "embedding")] + [nested(near), longs(bits[:, 0]), longs(bits[:, 1])],
                 ["vec_id", "label", "embedding", "near", "low_bits", "high_bits"],
             )
 
@@ -96,27 +106,24 @@ def compare_lists(similarity: float, shared: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         pivot, first, second = rows[["pivot", "first", "second"]].iloc[0]
         rows = rows.sort_values("vec_id")
-        sizes = rows["embedding"].map(len)
-        out = []
-        for _, part in rows.groupby(sizes):  # vectors of another length link with nothing here
-            x = _unit(part["embedding"])
-            linked = x @ x.T >= similarity
-            common, before = np.zeros(linked.shape, np.int64), np.zeros(linked.shape, bool)
-            for k, name in enumerate(("low_bits", "high_bits")):
-                bits = part[name].to_numpy().view(np.uint64)
-                both = bits[:, None] & bits[None, :]
-                common += np.bitwise_count(both)
-                earlier = max(0, min(64, int(pivot) - 64 * k))
-                before |= (both & np.uint64(2**earlier - 1)) != 0
-            linked &= (common >= shared) & ~before
-            if first != second:
-                block = part["block"].to_numpy()
-                linked &= block[:, None] != block[None, :]
-            np.fill_diagonal(linked, False)
-            n = linked.sum(axis=1)
-            ids = part["vec_id"].to_numpy()
-            out.append(pd.DataFrame({"vec_id": ids, "n": n, "to": ids[_least_reached(linked)]})[n > 0])
-        return pd.concat(out)
+        x = _unit(rows["embedding"])
+        linked = x @ x.T >= similarity
+        common, before = np.zeros(linked.shape, np.int64), np.zeros(linked.shape, bool)
+        for k, name in enumerate(("low_bits", "high_bits")):
+            bits = rows[name].to_numpy().view(np.uint64)
+            both = bits[:, None] & bits[None, :]
+            common += np.bitwise_count(both)
+            earlier = max(0, min(64, int(pivot) - 64 * k))
+            before |= (both & np.uint64(2**earlier - 1)) != 0
+        # a vector shares all its pivots with itself: fewer than ``shared`` if there are no more
+        linked &= (common >= min(shared, common[0, 0])) & ~before
+        if first != second:
+            block = rows["block"].to_numpy()
+            linked &= block[:, None] != block[None, :]
+        np.fill_diagonal(linked, False)
+        n = linked.sum(axis=1)
+        ids = rows["vec_id"].to_numpy()
+        return pd.DataFrame({"vec_id": ids, "n": n, "to": ids[_least_reached(linked)]})[n > 0]
 
     return compare
 
@@ -128,22 +135,22 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY, pivots:
     ``component_id`` is the smallest id that links reach.  Vectors that are null or zero
     or hold null or non-finite components, and those without a label, link with nothing.
     Of rows that repeat an id the greatest counts; rows without an id become one row.
-    At most 128 ``pivots`` are chosen, from a sample by a hash of the id."""
+    At most 128 ``pivots`` are chosen for each length of vectors, from a sample by a hash
+    of the id; vectors of different lengths never link."""
     rows = cut(vectors.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.*"))
     whole = usable(rows)
-    drawn = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(DRAWN * min(pivots, 128)).select("embedding").collect()
-    size = len(drawn[0][0]) if drawn else 1
-    chosen = [r[0] for r in drawn if len(r[0]) == size]
-    points = lying_apart(_unit(chosen), min(pivots, 128)) if chosen else np.ones((1, 1))
+    most = min(pivots, 128)
+    points = {size: lying_apart(x, most) for size, x in sample(whole, DRAWN * most).items()}
     kind = dict(rows.dtypes)
     schema = f"vec_id long, label {kind['label']}, embedding {kind['embedding']}, near array<long>, low_bits long, high_bits long"
     index = cut(whole.select("vec_id", "label", "embedding").mapInArrow(index_kernel(points, nearest), schema))
+    index = index.withColumn("size", F.size("embedding"))
     posts = index.withColumn("pivot", F.explode("near")).drop("near")
-    blocks = index.select("label", F.explode("near").alias("pivot")).groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    posts = posts.join(blocks, ["label", "pivot"])
+    blocks = index.select("label", "size", F.explode("near").alias("pivot")).groupBy("label", "size", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    posts = posts.join(blocks, ["label", "size", "pivot"])
     posts = posts.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     posts = posts.select("*", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    found = cut(posts.groupBy("label", "pivot", "first", "second").applyInPandas(compare_lists(similarity, min(SHARED, len(points))), "vec_id long, n long, to long"))
+    found = cut(posts.groupBy("label", "size", "pivot", "first", "second").applyInPandas(compare_lists(similarity, SHARED), "vec_id long, n long, to long"))
     links = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     groups = components(found.where("vec_id <> to").select(F.col("vec_id").alias("a"), F.col("to").alias("b")))
     return (

@@ -194,6 +194,15 @@ def test_links_within_one_large_group_of_near_copies(spark):
     assert 0.98 * near <= found <= near
 
 
+def test_vectors_link_with_those_of_their_length(spark):
+    draw = np.random.default_rng(6)
+    x = [draw.normal(size=size).tolist() for size in (3, 8, 16) for _ in range(40)]
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(x + x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in vectors.near_duplicates(table).collect()}
+    assert all(got[i].n_links and got[i].component_id == got[i + len(x)].component_id for i in range(len(x)))
+    assert all(got[i].component_id // 40 == i // 40 for i in range(len(x)))
+
+
 def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 7)
     rows = [(i, [1.0, i / 1e4, 0.0], 5) for i in range(40)]
