@@ -4,18 +4,22 @@ Patterns find mail and IP addresses, card and phone numbers.  Those values are p
 entities.  Blanking them is not enough where other words point to the same person, so
 co-occurrence over the corpus tells how much a term reveals: the pointwise mutual
 information of term and entity, as a part of the entity's information content.  At 1 the
-term occurs with that entity only.  Terms next to an entity that reveal enough of it are
+term occurs with that entity only.  Terms that reveal enough of an entity in their text are
 generalised to their kind, or removed if they reveal nearly all.
 
-Evidence counts in distinct contexts, so copies of a document prove nothing, and only
-texts that hold an entity change.
+Term and entity meet if one text holds both, however far apart.  Each distinct text counts
+once, so copies of a document prove nothing.  Any text has some rare words, so a term only
+counts if chance would hardly make one of the entity's terms meet it as often; this also
+judges entities seen once.  Only texts that hold an entity change.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -28,10 +32,8 @@ from cooc_embed.llm.wordhash import NOT_LETTERS, WordHasher, longs, texts
 from cooc_embed.workspace import cut
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words to each side of an entity that are looked at.
-NEAR = 8
-#: Distinct contexts in which term and entity have to meet.
-LEAST_CONTEXTS = 3
+#: Greatest probability that any term of an entity meets it so often by chance.
+CHANCE = 0.05
 GENERALISE, REMOVE = 0.6, 0.9
 FILTER_BITS = 24
 
@@ -80,65 +82,64 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def nearby(text: str, start: int, end: int, reach: int = 400) -> list[tuple[int, int]]:
-    """The words around an entity, up to ``NEAR`` to each side, none of them cut off."""
-    left = [m.span() for m in _WORD.finditer(text, max(0, start - reach), start)]
-    if left and left[0][0] == start - reach > 0:
-        left = left[1:]
-    right = [m.span() for m in _WORD.finditer(text, end, end + reach)]
-    if right and right[-1][1] == end + reach < len(text):
-        right = right[:-1]
-    return left[-NEAR:] + right[:NEAR]
+def free_words(text: str, found: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """``(number, start, end)`` of the words that no entity touches."""
+    starts, ends = [f[1] for f in found], list(accumulate((f[2] for f in found), max))
+    for k, match in enumerate(_WORD.finditer(text)):
+        before = bisect_left(starts, match.end())
+        if not before or ends[before - 1] <= match.start():
+            yield k, match.start(), match.end()
 
 
 def entity_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts -> their entities, and the terms around each with a code for the context."""
+    """Texts -> their entities, a code for each distinct one, and the words around them."""
     hasher = WordHasher(NOT_LETTERS, fold=True)
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    near = pa.struct([(n, pa.int64()) for n in ("entity", "context", "term", "start", "end")])
-
-    def code(text: str) -> int:
-        words = hasher.words(np.frombuffer(text.encode(), np.uint8))[0]
-        return int(words[:1].view(np.int64)[0])
-
-    def around(text: str, found):
-        for kind, start, end in found:
-            entity = zlib.crc32(text[start:end].encode()) << 8 | KINDS.index(kind)
-            words = nearby(text, start, end)
-            context = zlib.crc32(" ".join(text[a:b] for a, b in words).encode())
-            for a, b in words:
-                if all(b <= s or a >= e for _, s, e in found):
-                    yield {"entity": entity, "context": context, "term": code(text[a:b]), "start": a, "end": b}
-
+    word = pa.struct([(n, pa.int64()) for n in ("term", "start", "end")])
     for batch in batches:
-        spans, terms = [], []
+        spans, held, words = [], [], []
         for text in batch.column("text"):
             text = text.as_py() or ""
             found = entities(text)
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-            terms.append(list(around(text, found)))
+            held.append(sorted({zlib.crc32(text[a:b].encode()) << 8 | KINDS.index(kind) for kind, a, b in found}))
+            codes = hasher.words(np.frombuffer(text.encode(), np.uint8))[0].view(np.int64).tolist() if found else []
+            words.append([{"term": codes[k], "start": a, "end": b} for k, a, b in free_words(text, found)] if found else [])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_code"), pa.array(spans, pa.list_(span)), pa.array(terms, pa.list_(near))],
-            ["doc_id", "text_code", "base", "near"],
+            [batch.column(c) for c in ("doc_id", "text_code", "content")]
+            + [pa.array(spans, pa.list_(span)), pa.array(held, pa.list_(pa.int64())), pa.array(words, pa.list_(word))],
+            ["doc_id", "text_code", "content", "base", "entities", "words"],
         )
 
 
 def frequency_kernel(wanted):
-    """Texts -> the wanted terms and in how many texts of a batch each one occurs."""
+    """Texts that count ``times`` -> the wanted terms and the sum of their texts in a batch."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, found = WordHasher(NOT_LETTERS, fold=True), wanted.value
         for batch in batches:
-            held = [np.empty(0, np.uint64)]
-            for text in texts(batch.column("text")):
+            held, times = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for text, n in zip(texts(batch.column("text")), batch.column("times").to_pylist()):
                 codes = hasher.words(text)[0]
                 held.append(np.unique(codes[passes(found, codes)]))
-            terms, n = np.unique(np.concatenate(held), return_counts=True)
+                times.append(np.full(len(held[-1]), n))
+            terms, place = np.unique(np.concatenate(held), return_inverse=True)
+            n = np.bincount(place, np.concatenate(times), len(terms)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([longs(terms), pa.array(n, pa.int64())], ["term", "n"])
 
     return kernel
 
 
+def distinct_texts_with(terms: DataFrame, rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(term, in_documents)``: all texts are counted, then the copies taken off again, so
+    that only texts with copies are shuffled."""
+    wanted = rows.sparkSession.sparkContext.broadcast(code_filter(terms, FILTER_BITS))
+    repeated = join_small(rows.select("text", "content"), cut(copies.where("n > 1")), ["content"], "inner", 24)
+    repeated = repeated.dropDuplicates(["content"]).select("text", (1 - F.col("n")).alias("times"))
+    counted = rows.select("text", F.lit(1).cast("long").alias("times")).unionByName(repeated)
+    return counted.mapInArrow(frequency_kernel(wanted), "term long, n long").groupBy("term").agg(F.sum("n").alias("in_documents"))
+
+
 def find_personal(documents: DataFrame) -> DataFrame:
     """``(doc_id, text_code, base, revealing)``, one row per row of ``documents``.
 
@@ -146,29 +147,35 @@ def find_personal(documents: DataFrame) -> DataFrame:
     ``(kind, start, end)`` in code points.  Kinds of terms are ``term`` (to generalise)
     and ``removed``.  Null and empty texts have none.  Different texts under one id are
     told apart by ``text_code``."""
-    spark = documents.sparkSession
-    rows = documents.select("doc_id", "text", text_code())
+    rows = documents.select("doc_id", "text", text_code(), F.xxhash64("text").alias("content"))
     struct = "array<struct<kind:string,start:long,end:long>>"
-    near = "array<struct<entity:long,context:long,term:long,start:long,end:long>>"
-    found = cut(rows.mapInArrow(entity_kernel, f"doc_id long, text_code long, base {struct}, near {near}"))
-    terms = found.select("doc_id", "text_code", F.explode("near").alias("near")).select("doc_id", "text_code", "near.*")
-    met = terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    met = cut(met.where(F.col("together") >= LEAST_CONTEXTS))
-    wanted = spark.sparkContext.broadcast(code_filter(met.select("term"), FILTER_BITS))
-    held = rows.select("text").mapInArrow(frequency_kernel(wanted), "term long, n long").groupBy("term").agg(F.sum("n").alias("in_documents"))
-    contexts = terms.groupBy("entity").agg(F.countDistinct("context").alias("contexts"))
-    n = F.lit(float(max(found.count(), 2)))
+    words = "array<struct<term:long,start:long,end:long>>"
+    found = cut(rows.mapInArrow(entity_kernel, f"doc_id long, text_code long, content long, base {struct}, entities array<long>, words {words}"))
+    holding = found.where(F.size("entities") > 0)
+    once = cut(holding.select("content", "entities", F.array_distinct("words.term").alias("terms")).dropDuplicates(["content"]))
+    met = once.select(F.explode("entities").alias("entity"), "terms").select("entity", F.explode("terms").alias("term"))
+    met = cut(met.groupBy("entity", "term").agg(F.count("*").alias("together")))
+    copies = cut(rows.groupBy("content").agg(F.count("*").alias("n")))
+    held = distinct_texts_with(met.select("term"), rows, copies)
+    contexts = once.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("contexts"))
+    judged = met.groupBy("entity").agg(F.count("*").alias("judged"))
+    n = F.lit(float(max(copies.count(), 2)))
     information = F.log2(n / F.col("contexts"))
     shared = F.log2(F.col("together") * n / (F.col("contexts") * F.greatest("in_documents", "together")))
-    revealing = (
-        met.join(held, "term").join(contexts, "entity")
-        .where(information > 0).withColumn("reveals", shared / information).where(F.col("reveals") >= GENERALISE)
+    # Poisson: k meetings where m are expected have at most the probability m^k / k!
+    expected = F.col("contexts") * F.greatest("in_documents", "together") / n
+    chance = F.col("judged") * F.pow(expected, "together") / F.factorial(F.least("together", F.lit(20)).cast("int"))
+    revealing = cut(
+        met.join(held, "term").join(contexts, "entity").join(judged, "entity")
+        .where((information > 0) & (chance < CHANCE)).withColumn("reveals", shared / information).where(F.col("reveals") >= GENERALISE)
         .select("entity", "term", "reveals")
     )
+    terms = holding.select("doc_id", "text_code", "words", F.explode("entities").alias("entity"))
+    terms = terms.select("doc_id", "text_code", "entity", F.explode("words").alias("word")).select("doc_id", "text_code", "entity", "word.*")
     kind = F.when(F.max("reveals") >= REMOVE, "removed").otherwise("term")
     spans = terms.join(revealing, ["entity", "term"]).groupBy("doc_id", "text_code", "start", "end").agg(kind.alias("kind"))
     spans = spans.groupBy("doc_id", "text_code").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
-    joined = join_small(found.drop("near"), cut(spans), ["doc_id", "text_code"], "left", 512)
+    joined = join_small(found.select("doc_id", "text_code", "base"), cut(spans), ["doc_id", "text_code"], "left", 512)
     ordered = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return joined.select("doc_id", "text_code", "base", F.coalesce(ordered, F.array().cast(struct)).alias("revealing"))
 

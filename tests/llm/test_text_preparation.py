@@ -146,6 +146,15 @@ def test_personal_data(spark, nothing):
     assert personal.sanitise(nothing).count() == 0
 
 
+def test_a_name_far_from_an_address_seen_once(spark):
+    # made up: a name that occurs only in the text of one address, copied three times
+    told = "Quillfeather " + "came by the river and the stone " * 5 + "jo.doe@mail.example.org"
+    rows = [(k, told) for k in range(3)] + [(k, f"the stone and the river came by {k}") for k in range(10, 600)]
+    clean = {r.doc_id: r.text for r in personal.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(clean[k] == told.replace("Quillfeather", "").replace("jo.doe@mail.example.org", "[EMAIL]") for k in range(3))
+    assert all(clean[k] == text for k, text in rows[3:])
+
+
 def test_token_counts_equal_a_unigram_tokenizer(documents, texts, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ.get("TOKENIZER_DIR")
