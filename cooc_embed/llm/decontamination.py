@@ -36,14 +36,17 @@ def lower(text: np.ndarray) -> np.ndarray:
 
 
 def item_kernel(tile: int):
-    """Items -> their word codes and the codes of their sequences."""
+    """Items -> their word codes, the codes of their sequences and how often each occurs."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_LETTERS, fold=True)
         for batch in batches:
             words = [hasher.words(lower(text))[0] for text in texts(batch.column("text"))]
-            seeds = [np.unique(sequence_codes(w, tile)) for w in words]
-            yield pa.RecordBatch.from_arrays([batch.column("item_id"), nested(words), nested(seeds)], ["item_id", "item", "seeds"])
+            seeds = [np.unique(sequence_codes(w, tile), return_counts=True) for w in words]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item_id"), nested(words), nested([s for s, _ in seeds]), nested([n.astype(np.uint64) for _, n in seeds])],
+                ["item_id", "item", "seeds", "times"],
+            )
 
     return kernel
 
@@ -141,18 +144,18 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, tile: int = TILE, c
     rows give one result; different texts under one id are told apart by ``text_code``."""
     spark = documents.sparkSession
     items = cut(benchmark.select("item_id", "text").dropDuplicates().mapInArrow(
-        item_kernel(tile), "item_id long, item array<long>, seeds array<long>"
+        item_kernel(tile), "item_id long, item array<long>, seeds array<long>, times array<long>"
     ))
-    codes = items.select(F.explode("seeds").alias("seed"), "item_id")
+    codes = items.select(F.explode(F.arrays_zip("seeds", "times")).alias("s"), "item_id").select(F.col("s.seeds").alias("seed"), "s.times", "item_id")
     found = spark.sparkContext.broadcast(code_filter(codes.select("seed"), FILTER_BITS))
     places = cut(documents.select("doc_id", "text", text_code()).mapInArrow(
         place_kernel(tile, found), "doc_id long, text_code long, places array<long>, seeds array<long>"
     ))
     met = (
         places.select("doc_id", "text_code", F.explode("seeds").alias("seed")).distinct().join(codes, "seed")
-        .groupBy("doc_id", "text_code", "item_id").agg(F.count("*").alias("shared"))
+        .groupBy("doc_id", "text_code", "item_id").agg(F.sum("times").alias("shared"))
     )
-    # tiles of the least length share the fewest sequences: one each
+    # tiles of the least length share the fewest sequences: one each, repeats in the item included
     fewest = F.col("shared") * tile >= coverage * F.size("item")
     pairs = met.join(items.select("item_id", "item"), "item_id").where(fewest)
     places = places.select(F.col("doc_id").alias("d"), F.col("text_code").alias("t"), "places").dropDuplicates(["d", "t"])

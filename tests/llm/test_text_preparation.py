@@ -120,6 +120,13 @@ def test_contaminated_finds_reordered_passages(spark, nothing):
     assert decontamination.contaminated(nothing, bench).count() == 0 == decontamination.contaminated(docs, bench.limit(0)).count()
 
 
+def test_contaminated_finds_items_that_repeat_themselves(spark):
+    item = "one two three four five " * 10
+    docs = spark.createDataFrame([(1, f"so {item} it"), (2, "one two three four five")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item), (8, "0 " * 30)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.n_covered) for r in decontamination.contaminated(docs, bench).collect()] == [(1, 7, 50)]
+
+
 def test_greedy_tiles_take_the_longest_first():
     code = lambda s: np.array([ord(c) for c in s], np.uint64)
     assert [t[2] for t in decontamination.tiles(code("abcdefghij"), code("fghijXabcdefg"), 3)] == [7, 3]
