@@ -8,8 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooc_embed.llm import decontamination, jaccard, mixing, personal, quality, repeats, tokens, vectors
+from cooc_embed.llm import (
+    codebooks, decontamination, filter_audit, jaccard, mixing, personal, quality, repeats, rule_votes, tables, tokens, vectors,
+)
 from cooc_embed.sources.tables import table_path
+from cooc_embed.workspace import cut
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +63,22 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of each document and the terms that would reveal it."""
     return personal.personal_summary(personal.find_personal(_table(spark, data_dir, "documents")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of the embeddings, with the error of each and of all with its label."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    books = codebooks.fit_codebooks(embeddings)
+    coded = tables.with_group_total(cut(books.encode(embeddings)), "label", "error", "label_error")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rules on text look at in each document, and whether their votes keep it."""
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good"]
+    return rule_votes.judge(_table(spark, data_dir, "documents")).select(columns)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

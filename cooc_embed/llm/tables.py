@@ -65,3 +65,21 @@ def components(edges: DataFrame) -> DataFrame:
         labels = step.select("node", F.col("next").alias("component"))
         if not changed:
             return labels
+
+
+def with_group_total(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows of a stored table that have an equal
+    ``group``; nulls are a group of their own.  A sum beyond a long is null.
+
+    Totals are broadcast when they are few.  Otherwise only those of groups with more than
+    a ten-thousandth of the rows are, fewer than 10,000, and no large group is shuffled."""
+    totals = cut(rows.groupBy(group).agg(F.try_sum(value).alias(name), F.count("*").alias("group_rows")))
+    groups, all_rows = totals.agg(F.count("*"), F.sum("group_rows")).first()
+    totals = totals.withColumnRenamed(group, "__group")
+    same = F.col(group).eqNullSafe(F.col("__group"))
+    if groups <= 10_000:
+        return rows.join(F.broadcast(totals), same).drop("__group", "group_rows")
+    is_large = F.col("group_rows") * 10_000 > all_rows
+    large = F.broadcast(totals.where(is_large))
+    rest = rows.join(large, same, "left_anti").join(totals.where(~is_large), same)
+    return rows.join(large, same).unionByName(rest).drop("__group", "group_rows")
