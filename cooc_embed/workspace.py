@@ -37,17 +37,17 @@ def new_output_dir(spark: SparkSession, job: str, root: str | None = None) -> st
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Materialise ``df`` as Parquet in the checkpoint folder and read it back.
 
     Used wherever a result is read more than once or a loop would otherwise grow
     its plan.  The table is computed once (an eager RDD checkpoint would compute
     it twice unless cached), lives on the shared checkpoint folder, and so
-    survives the loss of executors.
+    survives the loss of executors.  For large tables "zstd" takes less room.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
