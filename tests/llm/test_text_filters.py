@@ -83,8 +83,7 @@ def test_vote_weights_follow_the_counts(spark):
 def test_term_matrix(documents, rows):
     matrix = term_matrix.term_matrix(documents.select("doc_id", "source", "text"), shard_bytes=2000)
     words = {r.word_id: r.word for r in matrix.dictionary.collect()}
-    assert sorted(words) == list(range(len(words)))
-    assert sorted(words.values(), key=str.encode) == [words[k] for k in range(len(words))]
+    assert matrix.dictionary.count() == len(words) == len(set(words.values()))
     got, want = [], [(r[0], sorted(Counter(words_of(r[1])).items())) for r in rows]
     for shard in matrix.shards.collect():
         start = 0
@@ -94,6 +93,16 @@ def test_term_matrix(documents, rows):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_word_numbers_do_not_depend_on_pieces(spark):
+    draw = random.Random(4)
+    codes = [draw.randrange(-(2**63), 2**63) for _ in range(300)]
+    lists = [(k, sorted(draw.sample(codes, 40), key=lambda code: code % 2**64)) for k in range(20)] + [(20, [])]
+    for piece_words in (10, 10**6):
+        ids = {r.shard: r.word_id for r in term_matrix.number_words(spark.createDataFrame(lists, "shard long, codes array<long>"), piece_words).collect()}
+        pairs = {(code, i) for k, codes_of in lists[:-1] for code, i in zip(codes_of, ids[k], strict=True)}
+        assert len(pairs) == len({code for code, _ in pairs}) == len({i for _, i in pairs})
+
+
 def test_filter_audit(spark, documents, rows):
     labels = [(k, k % 3 == 0, k % 4 == 0) for k in range(0, 90, 2)] + [(4, 1, None), (None, 1, 1)]
     known = defaultdict(lambda: [0, 0])
