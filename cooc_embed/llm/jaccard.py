@@ -12,11 +12,13 @@ cells, one more than may differ.  A join on those finds every link, and cells th
 a common passage drop out.
 
 Before that join, equal sets become one, and sets of which too few of the 32 lowest
-codes occur elsewhere are left alone: that would miss a link once in 10^11.  Links are
-first sought between each set and one common partner for each cell, in turns.  That
-joins up groups of copies without listing their pairs.  Only sets that share a cell and are
-still in different groups are then compared pair by pair.  In both steps a short sketch
-of parity bits rules out most pairs before their sets are compared.
+codes occur elsewhere are left alone: that would miss a link once in 10^11.  Of each cell
+one set becomes the leader.  Sets are first compared with their leaders only, in rounds:
+each set keeps one link a round, so groups of copies join up without their pairs being
+listed.  At last, sets that have a leader in common and are still in different groups are
+compared pair by pair.  Similar sets share many cells but few leaders, so a pair comes up
+a few times at most.  In both steps a short sketch of parity bits rules out most pairs
+before their sets are compared.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ from cooc_embed.workspace import cut
 WORDS = 5
 #: Low codes kept of each set, and the part of them that has to occur elsewhere.
 LOW, SHARED = 32, 4
-#: Rounds of common partners, at most; no more follow once pairs are few for each row.
-ROUNDS, FEW = 2, 20
+#: Rounds of comparisons with leaders, at most; they end early once they join up little.
+ROUNDS = 4
 #: Longs of 64 parity bits for each set.
 PARITY = 8
 
@@ -131,10 +133,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _labelled(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _open_rows(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``cells`` with the group of each set, without cells that lie in one group."""
     if groups is None:
         return cells.withColumn("component", F.col("node"))
-    return cells.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = cut(cells.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    ends = rows.groupBy("cell").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return rows.join(ends.where("least < most").select("cell"), "cell")
 
 
 def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
@@ -147,43 +152,38 @@ def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     common = F.avg("n").over(Window.partitionBy("node", "band"))
     cells = cells.withColumn("place", rarest).withColumn("common", common).where((F.col("place") <= may_differ + 1) & (F.col("n") > 1))
     cells = cut(cells.select("cell", "node", "size", "common"))
-    bits = cut(sets.mapInArrow(parity_kernel, "node long, " + ", ".join(f"p{k} long" for k in range(PARITY))))
     parity = [f"p{k}" for k in range(PARITY)]
+    bits = cut(sets.mapInArrow(parity_kernel, "node long, " + ", ".join(f"{p} long" for p in parity)))
     # bits that differ come from as many members that differ, at least
     distance = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_b"))) for p in parity), F.lit(0))
     fits = (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")) & (
         (100 + percent) * distance <= (100 - percent) * (F.col("size") + F.col("size_b"))
     )
-    links, groups = None, None
-    for turn in range(ROUNDS):
-        rows = cut(_labelled(cells, groups))
-        by_group = rows.groupBy("cell", "component").agg(F.count("*").alias("n"))
-        open_cells = by_group.groupBy("cell").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-        open_cells = cut(open_cells.where("n * n > inside"))
-        left = open_cells.agg(F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        rows = rows.join(open_cells.select("cell"), "cell").join(bits, "node")
-        if left[0] <= FEW * left[1]:
+    other = lambda rows: rows.select(*(F.col(c).alias({"node": "b"}.get(c, f"{c}_b")) if c != "leader" else F.col(c) for c in rows.columns))
+    groups = None
+    for turn in range(ROUNDS + 1):
+        rows = _open_rows(cells, groups)
+        # at first the set with most in common leads, later another one each time
+        order = F.struct(F.xxhash64(F.lit(turn), "node") if turn else -F.col("common"), "node")
+        leaders = rows.groupBy("cell").agg(F.min(order)["node"].alias("leader"))
+        led = cut(rows.join(leaders, "cell").select("leader", "node", "size", "component").distinct().join(bits, "node"))
+        if turn == ROUNDS:
             break
-        # at first the set with most in common; then four times as many partners each turn
-        draw = F.xxhash64(F.lit(turn), F.col("cell") % 4**turn, "node") if turn else -F.col("common")
-        order = F.struct(draw.alias("order"), "node", "size", "component", *parity)
-        partner = rows.groupBy("cell").agg(F.min(order).alias("p"))
-        pairs = (
-            rows.join(partner.select("cell", F.col("p.node").alias("b"), F.col("p.size").alias("size_b"), F.col("p.component").alias("of_b"), *(F.col(f"p.{p}").alias(f"{p}_b") for p in parity)), "cell")
-            .where((F.col("component") != F.col("of_b")) & fits).select(F.col("node").alias("a"), "b").distinct()
-        )
-        new = cut(_verified(pairs, sets, percent))
-        links = new if links is None else links.unionByName(new)
-        groups = components(links)
-    rows = cut(rows)
-    others = rows.select("cell", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), *(F.col(p).alias(f"{p}_b") for p in parity))
-    pairs = rows.join(others, "cell").where((F.col("component") < F.col("of_b")) & fits)
+        heads = other(led.where("node = leader"))
+        pairs = led.join(heads, "leader").where((F.col("component") != F.col("component_b")) & fits)
+        new = _verified(pairs.select(F.col("node").alias("a"), "b"), sets, percent)
+        new = cut(new.groupBy("a").agg(F.min("b").alias("b")))
+        if not new.limit(1).count():
+            break
+        known = new if groups is None else new.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = cut(components(known))
+    pairs = led.join(other(led), "leader").where((F.col("component") < F.col("component_b")) & fits)
     new = _verified(pairs.select(F.col("node").alias("a"), "b").distinct(), sets, percent)
-    return components(new if links is None else links.unionByName(new))
+    return components(new if groups is None else new.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def similar_documents(documents: DataFrame, length: int = WORDS, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)``, one row per row of ``documents``.
+    """``(doc_id, n_shingles, component_id, text_code)``, one row per row of ``documents``.
 
     ``component_id`` is the smallest id that links reach, the document's own included.
     Letters A-Z count as a-z; words are what white space separates.  A text of fewer
@@ -211,13 +211,15 @@ def similar_documents(documents: DataFrame, length: int = WORDS, percent: int =
     named = named.withColumn("component", F.coalesce("component", "set_code"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(names, "component").select("set_code", "component_id")
-    alone = profile.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return filled.join(named, "set_code").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    alone = profile.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    return filled.join(named, "set_code").unionByName(alone, True).select("doc_id", "n_shingles", "component_id", "text_code")
 
 
 def keep_one_of_each(documents: DataFrame, length: int = WORDS, percent: int = 80) -> DataFrame:
-    """``documents`` without those that have a similar one with a smaller id.  Rows that
-    repeat a kept id stay, as do rows without an id."""
+    """``documents`` without those that have a similar one with a smaller id.  Exact repeats
+    of a kept row stay, as do rows without an id, null and empty texts, and of different
+    texts under one id those that are no copies."""
     groups = similar_documents(documents, length, percent)
-    copies = cut(groups.where("component_id < doc_id").select("doc_id").distinct())
-    return join_small(documents, copies, ["doc_id"], "left_anti", 16)
+    copies = cut(groups.where("component_id < doc_id").select("doc_id", "text_code").distinct())
+    coded = documents.withColumn("__code", text_code())
+    return join_small(coded, copies.withColumnRenamed("text_code", "__code"), ["doc_id", "__code"], "left_anti", 24).drop("__code")

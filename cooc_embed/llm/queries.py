@@ -26,7 +26,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word sequences overlap by 80 percent or more."""
-    return jaccard.similar_documents(_table(spark, data_dir, "documents"))
+    return jaccard.similar_documents(_table(spark, data_dir, "documents")).drop("text_code")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

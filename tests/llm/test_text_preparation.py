@@ -87,13 +87,44 @@ def test_similar_documents(documents, texts, nothing):
         if i is not None:
             least[g].append(i)
     want = sorted((i, len(s), min(least[g], default=None)) if s else (i, 0, i) for (i, _), s, g in zip(texts, sets, group) if i is not None)
-    got = jaccard.similar_documents(documents)
+    got = jaccard.similar_documents(documents).drop("text_code")
     assert sorted(tuple(r) for r in got.where("doc_id IS NOT NULL").collect()) == want
     kept = jaccard.keep_one_of_each(documents)
-    assert kept.columns == documents.columns and kept.where("doc_id BETWEEN 101 AND 299").count() <= 1
+    assert kept.columns == documents.columns and kept.where("doc_id BETWEEN 102 AND 299").count() == 0
+    # of two texts under one id only the copy goes
+    assert kept.where("doc_id = 101").count() == 1
     assert jaccard.similar_documents(nothing).count() == 0
 
 
+def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Near copies of one text, of which many are too far from each other to link directly."""
+    draw = random.Random(8)
+    original = [f"word{k}" for k in range(300)]
+    rows = []
+    for i in range(600):
+        text = list(original)
+        for _ in range(draw.randrange(1, 9)):
+            text[draw.randrange(300)] = f"new{draw.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+    compared, verified = [], jaccard._verified
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return verified(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    got = {r.doc_id: r.component_id for r in jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(296)} for _, text in rows]
+    group = list(range(600))
+    for a in range(600):
+        for b in range(a):
+            if group[a] != group[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    least = {g: min(i for i in range(600) if group[i] == g) for g in set(group)}
+    assert got == {i: least[group[i]] for i in range(600)}
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_sketch_cells_bound_the_difference():
     draw = np.random.default_rng(0)
     for size in (20, 60, 700):
