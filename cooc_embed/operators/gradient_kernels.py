@@ -1,11 +1,8 @@
-"""Arrow-batched NumPy kernels for the per-cell vector arithmetic of training.
+"""Arrow-batched NumPy kernels for the cost of cells.
 
-Each cell needs a 50-term dot product and two 50-entry gradient vectors.  As
-Spark expressions these either compile into methods too large for the JIT or
-run as interpreted lambdas, so the arithmetic runs here on whole Arrow batches
-instead: rows arrive from Spark's join of cells and parameters, and each task
-returns per-word partial sums of what its cells sent, which Spark shuffles by
-word and :func:`merge_kernel` adds up.
+Each cell needs a dot product of some 50 terms.  As Spark expressions these compile into
+methods too large for the JIT or run as interpreted lambdas, so whole Arrow batches are
+worked out here: rows arrive from Spark's join of cells and parameters.
 """
 
 from __future__ import annotations
@@ -21,11 +18,6 @@ from pyspark import cloudpickle
 # pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARTIAL_SCHEMA = "word_id long, grad array<double>, grad_bias double, hits long, loss double"
-
-# word_id of the row that carries the loss of unsampled cells
-COST_ROW = -1
-
 
 def _matrix(column: pa.Array, n: int, dim: int) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
@@ -33,113 +25,6 @@ def _matrix(column: pa.Array, n: int, dim: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(n, dim)
 
 
-def _vector_column(mat: np.ndarray) -> pa.Array:
-    n, dim = mat.shape
-    offsets = pa.array(np.arange(0, (n + 1) * dim, dim, dtype=np.int32))
-    return pa.ListArray.from_arrays(offsets, pa.array(mat.ravel(), type=pa.float64()))
-
-
-def _partial_batch(ids, grad, gbias, hits, loss) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(ids, type=pa.int64()),
-            _vector_column(grad),
-            pa.array(gbias, type=pa.float64()),
-            pa.array(hits, type=pa.int64()),
-            pa.array(loss, type=pa.float64()),
-        ],
-        names=["word_id", "grad", "grad_bias", "hits", "loss"],
-    )
-
-
-def _empty_vectors(n: int, dim: int) -> pa.Array:
-    return pa.array([None] * n, type=pa.list_(pa.float64()))
-
-
-def receipts_kernel(dim: int, track_cost: bool):
-    """Cells (word_i, word_j, weight, log_x, v_i, b_i, v_j, b_j, sampled) ->
-    per-word partial sums (PARTIAL_SCHEMA) of one batch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            n = b.num_rows
-            if n == 0:
-                continue
-            wi = b.column("word_i").to_numpy()
-            wj = b.column("word_j").to_numpy()
-            weight = b.column("weight").to_numpy()
-            log_x = b.column("log_x").to_numpy()
-            bi = b.column("b_i").to_numpy()
-            bj = b.column("b_j").to_numpy()
-            vi = _matrix(b.column("v_i"), n, dim)
-            vj = _matrix(b.column("v_j"), n, dim)
-            sampled = b.column("sampled").to_numpy(zero_copy_only=False).astype(bool)
-            r = np.einsum("ij,ij->i", vi, vj) + bi + bj - log_x
-            g = weight * r
-            loss = weight * r * r
-            s = np.nonzero(sampled)[0]
-            ids = np.concatenate([wi[s], wj[s]])
-            uniq, inv = np.unique(ids, return_inverse=True)
-            grad = np.zeros((len(uniq), dim))
-            np.add.at(grad, inv, np.concatenate([g[s, None] * vj[s], g[s, None] * vi[s]]))
-            gbias = np.bincount(inv, weights=np.concatenate([g[s], g[s]]), minlength=len(uniq))
-            hits = np.bincount(inv, minlength=len(uniq))
-            if track_cost:
-                word_loss = np.bincount(inv[: len(s)], weights=loss[s], minlength=len(uniq))
-            else:
-                word_loss = np.zeros(len(uniq))
-            if len(uniq):
-                yield _partial_batch(uniq, grad, gbias, hits, word_loss)
-            if track_cost:
-                rest = float(loss[~sampled].sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([COST_ROW], type=pa.int64()), _empty_vectors(1, dim),
-                     pa.array([0.0]), pa.array([0], type=pa.int64()), pa.array([rest])],
-                    names=["word_id", "grad", "grad_bias", "hits", "loss"],
-                )
-
-    return run
-
-
-def merge_kernel(dim: int):
-    """Adds up partial sums per word_id within a partition (rows arrive shuffled by word)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, grads, gb, hits, loss = [], [], [], [], []
-        for b in batches:
-            n = b.num_rows
-            if n == 0:
-                continue
-            w = b.column("word_id").to_numpy()
-            h = b.column("hits").to_numpy()
-            grad_col = b.column("grad")
-            mat = np.zeros((n, dim))
-            has = np.asarray(grad_col.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
-            if has.any():
-                mat[has] = _matrix(grad_col.filter(pa.array(has)), int(has.sum()), dim)
-            ids.append(w)
-            grads.append(mat)
-            gb.append(b.column("grad_bias").to_numpy(zero_copy_only=False))
-            hits.append(h)
-            loss.append(b.column("loss").to_numpy(zero_copy_only=False))
-        if not ids:
-            return
-        all_ids = np.concatenate(ids)
-        uniq, inv = np.unique(all_ids, return_inverse=True)
-        grad = np.zeros((len(uniq), dim))
-        np.add.at(grad, inv, np.concatenate(grads))
-        out = _partial_batch(
-            uniq,
-            grad,
-            np.bincount(inv, weights=np.concatenate(gb), minlength=len(uniq)),
-            np.bincount(inv, weights=np.concatenate(hits), minlength=len(uniq)).astype(np.int64),
-            np.bincount(inv, weights=np.concatenate(loss), minlength=len(uniq)),
-        )
-        yield out
-
-    return run
-
-
 def cost_kernel(dim: int):
     """Cells with parameters -> one row per batch with the sum of weighted squared residuals."""
 

@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 
+from cooc_embed.operators import blocks as bl
 from cooc_embed.operators import training as tr
 from cooc_embed.operators.objective import with_weights
 
@@ -94,10 +95,23 @@ def test_training_matches_a_plain_loop(spark, data_root):
             V[w] = V[w] - 0.1 / math.sqrt(t) / h[w] * gv[w]
             B[w] = B[w] - 0.1 / math.sqrt(t) / h[w] * gb[w]
     start = tr.init_model(inputs.vocab, dim, 0)
-    out, _, _ = tr.train(inputs.cells, start, tr.TrainParams(dim=dim, step_size=0.1, iterations=iters), track_cost=False)
-    got = {r.word_id: (np.array(r.vector), r.bias) for r in out.collect()}
-    assert max(np.abs(got[w][0] - V[w]).max() for w in words) < 1e-9
-    assert max(abs(got[w][1] - B[w]) for w in words) < 1e-9
+    cost = sum(min(x / 100, 1) ** 0.75 * (V[i] @ V[j] + B[i] + B[j] - math.log(x)) ** 2 for i, j, x in cells)
+    for band_words in (len(words), len(words) // 5):  # one band, and several
+        params = tr.TrainParams(dim=dim, step_size=0.1, iterations=iters)
+        out, history, _ = tr.train(inputs.cells, start, params, band_words=band_words)
+        got = {r.word_id: (np.array(r.vector), r.bias) for r in out.collect()}
+        assert sorted(got) == sorted(words)
+        assert max(np.abs(got[w][0] - V[w]).max() for w in words) < 1e-9
+        assert max(abs(got[w][1] - B[w]) for w in words) < 1e-9
+        assert abs(history[-1].cost - cost) < 1e-9 * cost
+
+
+def test_no_plan_shuffles_a_vector_for_each_cell(spark):
+    """What joins vectors to the matrix are rows of whole blocks."""
+    model, cells = frames(spark)
+    blocks = bl.block_cells(with_weights(cells), 4, [], band_words=2)
+    assert blocks.bands == 2 and blocks.cells.schema["word_a"].dataType.typeName() == "array"
+    assert blocks.cells.agg({"word_a": "count"}).first()[0] <= 3
 
 
 def test_resumed_run_equals_unbroken_run(spark, data_root):
