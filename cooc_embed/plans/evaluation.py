@@ -12,9 +12,12 @@ from cooc_embed.operators import evaluation as ev
 from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.operators import training as tr
 from cooc_embed.operators.ordering import place_within
+from cooc_embed.operators.similarity import most_similar
+from cooc_embed.operators.tokens import explode_tokens
 from cooc_embed.plans.corpus import CorpusCount
 from cooc_embed.plans.saved_inputs import SavedInputs
 from cooc_embed.plans.training import DEFAULTS, history_frame, training_history, training_history_resumed
+from cooc_embed.sources.corpus import clean_lines
 from cooc_embed.sources.tables import read_table
 from cooc_embed.sources.saved import QUESTION_WORDS, missing_words, normalised
 from cooc_embed.workspace import cut, new_output_dir, write_table
@@ -345,3 +348,18 @@ def three_run_experiment(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.createDataFrame(
         rows, "run int, initial_cost double, final_cost double, cost_per_word double, answerable bigint, mean_place double"
     )
+
+
+def similar_files(spark: SparkSession, data_dir: str, run_id: int = RUN_ID, k: int = 10) -> DataFrame:
+    """(file_id, rank, other_file_id, similarity): the files most alike by their mean word vector.
+
+    Words are counted per file before vectors are joined, so a long file costs no more than
+    its different words.  Files without a known word, or with a mean of zero, are left out."""
+    vectors = cut(Evaluation.for_run(spark, data_dir, run_id).vectors.select("word", "vector"))
+    n_words, dim = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    words = explode_tokens(clean_lines(read_table(spark, data_dir, "corpus_lines"))).groupBy("file_id", F.col("token").alias("word")).count()
+    known = words.join(broadcast_if_small(vectors, n_words, 8 * dim + 64), "word")
+    total = F.array(*(F.sum(F.col("count") * F.col("vector")[i]) for i in range(dim)))
+    files = known.groupBy(F.col("file_id").alias("id")).agg(F.sum("count").alias("n"), total.alias("total"))
+    files = files.select("id", F.transform("total", lambda x: x / F.col("n")).alias("vector")).where(F.exists("vector", lambda x: x != 0))
+    return most_similar(files, k).select(F.col("id").alias("file_id"), "rank", F.col("other_id").alias("other_file_id"), "similarity")

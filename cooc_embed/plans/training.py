@@ -8,15 +8,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooc_embed.functions.random import TWO_POW_32
+from cooc_embed.functions.random import TWO_POW_32, keyed_uniform
 from cooc_embed.operators import gradient_kernels
 from cooc_embed.operators import training as tr
 from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.operators.matrix import both_ends
 from cooc_embed.operators.objective import attach_parameters, with_losses, with_weights
+from cooc_embed.plans.counting import extend_matrix
 from cooc_embed.plans.runs import next_run_id, save_run
 from cooc_embed.plans.saved_inputs import SavedInputs
 from cooc_embed.sources.saved import load_all_checkpoints
+from cooc_embed.sources.tables import read_table
 from cooc_embed.workspace import cut, new_output_dir, write_table
 
 RUN_ID = 13
@@ -247,6 +249,60 @@ def resume_training(
     return _resume(spark, data_dir, run_id, iterations, start_iteration, step_size, out_dir, False)[0]
 
 
+def refresh_model(
+    spark: SparkSession, data_dir: str, run_id: int = RUN_ID, dim: int = 50, out_dir: str | None = None, **params
+) -> DataFrame:
+    """Bring a saved model up to date with the text in ``corpus_lines``.
+
+    The dictionary and matrix grow by the new text first.  Saved words start with what the
+    checkpoint learned, new words and those without a sound vector with a drawn start; a
+    saved vector under the id of a new word belongs to no word and is not used.  The matrix,
+    the new checkpoint, which names ``run_id`` as its parent, and the cost before and after
+    training are written."""
+    started_at = datetime.now(timezone.utc)
+    inputs = SavedInputs(spark, data_dir)
+    run = inputs.run(run_id)
+    if run is None or run["dim"] != dim:
+        raise CheckpointMismatch(f"run {run_id} has no checkpoint of {dim} dimensions")
+    out_dir = out_dir or new_output_dir(spark, "refresh_model")
+    cells = extend_matrix(spark, data_dir, out_dir=out_dir)
+    vocab = read_table(spark, out_dir, "saved_vocab")
+    learned = cut(inputs.checkpoint(run_id).kept)
+    settings = DEFAULTS.with_(dim=dim, **params)
+    drawn = tr.init_model(vocab.join(learned.select("word_id"), "word_id", "left_anti"), dim, settings.seed)
+    start = learned.select("word_id", "word", "vector", "bias").unionByName(drawn)
+    model, history, _ = tr.train(cells, start, settings)
+    new_id = next_run_id(spark, data_dir, out_dir)
+    write_table(history_frame(spark, history, vocab.count()), f"{out_dir}/history-{new_id}")
+    save_run(model, settings, new_id, out_dir, started_at, run_id)
+    return model.select("word_id", "word", "vector", "bias")
+
+
+def choose_vector_size(
+    spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (10, 25, 50, 100), held_back: float = 0.1, **params
+) -> DataFrame:
+    """Train with several vector sizes and compare how well each predicts cells held back.
+
+    (dim, train_loss, holdout_loss, diverged): mean losses of a cell, null if there are none
+    or the run diverged.  Which cells are held back depends on their words only."""
+    inputs = SavedInputs(spark, data_dir)
+    draw = keyed_uniform(F.concat(F.lit("holdout:"), F.col("word_i").cast("string"), F.lit(":"), F.col("word_j").cast("string")))
+    cells = with_weights(inputs.cells).withColumn("held", draw < F.lit(held_back))
+    parts = [cut(cells.where(which).drop("held")) for which in (~F.col("held"), F.col("held"))]
+    counts = [part.count() for part in parts]
+    rows = []
+    for dim in sizes:
+        settings = DEFAULTS.with_(dim=dim, **params)
+        start = tr.init_model(inputs.vocab, dim, settings.seed)
+        model, _, diverged = tr.train(parts[0], start, settings, track_cost=False, fail_on_divergence=False)
+        losses = [None, None]
+        if not diverged:
+            losses = [tr.total_cost(part, model, dim, inputs.vocab_size) / n if n else None for part, n in zip(parts, counts)]
+            diverged = not all(math.isfinite(loss) for loss in losses if loss is not None)
+        rows.append((dim, *([None, None] if diverged else losses), diverged))
+    return spark.createDataFrame(rows, "dim int, train_loss double, holdout_loss double, diverged boolean")
+
+
 RESUMED_SCHEMA = (
     "iteration int, run_id bigint, t int, step double, batch_cells bigint, words_hit bigint, "
     "cost double, cost_per_word double"
