@@ -293,6 +293,28 @@ def test_secrets(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_short_secrets_with_marks(spark):
+    # credentials below are made up for the test
+    draw = random.Random(3)
+    secret = lambda: "".join(draw.choice("aB3@!.$x9Q") for _ in range(draw.randrange(8, 13)))
+    texts = [f"login with password={secret()} today" if i % 2 else f"key: {draw.choice(['value', 'result', 'answer'])} of the list" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'a' AS source")
+    findings = credentials.candidates(docs.where("doc_id < 100")).withColumn("is_secret", F.col("doc_id") % 2 == 1)
+    found = {r.doc_id: r.candidate for r in credentials.find_secrets(docs, findings).collect()}
+    assert found == {i: t.split("=", 1)[1].split()[0] for i, t in enumerate(texts) if i % 2}
+
+
+def test_nothing_is_found_without_examples(spark):
+    schema = "doc_id long, text string, source string"
+    docs = spark.createDataFrame([(1, "see 0123456789abcdef0123 here", "a"), (2, "no such thing", "a")], schema)
+    for rows in (docs, docs.where("doc_id = 2"), docs.where("false")):
+        for is_secret in (False, None):
+            findings = credentials.candidates(rows).withColumn("is_secret", F.lit(is_secret).cast("boolean"))
+            assert credentials.find_secrets(rows, findings).count() == 0
+    findings = credentials.candidates(docs).withColumn("is_secret", F.lit(True))
+    assert credentials.find_secrets(docs.where("false"), findings).count() == 0
+
+
 def test_mix_sources(spark, nothing):
     rows = [(i, "a" if i < 3000 else None if i < 3500 else "b", f"t{i}", i) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, copy long")
