@@ -134,12 +134,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_rows(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``cells`` with the group of each set, without cells that lie in one group."""
+    """``cells`` with the group of each set, without cells that lie in one group.  Groups only
+    grow, so later rounds need no more than these rows."""
     if groups is None:
         return cells.withColumn("component", F.col("node"))
-    rows = cut(cells.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    rows = cut(cells.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     ends = rows.groupBy("cell").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return rows.join(ends.where("least < most").select("cell"), "cell")
+    return cut(rows.join(ends.where("least < most").select("cell"), "cell"))
 
 
 def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
@@ -162,7 +163,7 @@ def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     other = lambda rows: rows.select(*(F.col(c).alias({"node": "b"}.get(c, f"{c}_b")) if c != "leader" else F.col(c) for c in rows.columns))
     groups = None
     for turn in range(ROUNDS + 1):
-        rows = _open_rows(cells, groups)
+        rows = cells = _open_rows(cells, groups)
         # at first the set with most in common leads, later another one each time
         order = F.struct(F.xxhash64(F.lit(turn), "node") if turn else -F.col("common"), "node")
         leaders = rows.groupBy("cell").agg(F.min(order)["node"].alias("leader"))
