@@ -9,12 +9,12 @@
 * nearest words: float32 matrix products choose the candidates, exact float64
   arithmetic gives the reported values;
 * expected places: the words ahead are counted, no vocabulary is ranked;
-* top pairs: one pass over pair occurrences, counted in each task first.
+* top pairs: rare words cannot be in a large cell, so their pairs are never counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooc_embed.functions.random import keyed_uniform
@@ -25,6 +25,7 @@ from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.operators.objective import attach_parameters, with_weights
 from cooc_embed.plans.corpus import CorpusCount
 from cooc_embed.plans.corpus_reports import _collection_of_lines
+from cooc_embed.plans.counting import top_pairs
 from cooc_embed.plans.evaluation import Evaluation, RUN_ID
 from cooc_embed.plans.saved_inputs import SavedInputs
 from cooc_embed.sources.tables import read_table
@@ -106,15 +107,6 @@ def approx_expected_rank(spark: SparkSession, data_dir: str, run_id: int = RUN_I
 
 
 def approx_top_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """(rank, word_a, word_b, x): largest cells, counted in each task before the shuffle."""
+    """(rank, word_a, word_b, x): the largest cells, from the pairs of words frequent enough to be in one."""
     job = CorpusCount(read_table(spark, data_dir, "corpus_lines"))
-    pairs = job.pairs().select("word_i", "word_j")
-    merged = pairs.groupBy("word_i", "word_j").agg(F.count("*").alias("x"))
-    words = job.vocab.select("word_id", "word")
-    top = (
-        merged.orderBy(F.desc("x"), "word_i", "word_j").limit(k)
-        .join(words.select(F.col("word_id").alias("word_i"), F.col("word").alias("word_a")), "word_i")
-        .join(words.select(F.col("word_id").alias("word_j"), F.col("word").alias("word_b")), "word_j")
-    )
-    order = Window.orderBy(F.desc("x"), "word_a", "word_b")
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "word_a", "word_b", F.col("x").cast("long"))
+    return top_pairs(job.largest_cells(k), job.vocab, k)

@@ -25,6 +25,9 @@ from cooc_embed.sources.corpus import clean_lines
 from cooc_embed.sources.tables import table_path
 from cooc_embed.workspace import cut, new_output_dir, write_table
 
+#: Words between which the largest cells are looked for first.
+FREQUENT_WORDS = 1024
+
 
 class CorpusCount:
     """Stages of counting one corpus.
@@ -103,6 +106,28 @@ class CorpusCount:
         """(word_i, word_j, x)."""
         return cut(count_cells(self.pairs()))
 
+    def cells_among(self, words: int) -> DataFrame:
+        """The cells of the matrix between the ``words`` most frequent words."""
+        vocab = self.vocab.where(F.col("word_id") < words)
+        ids = vocabulary_ids(self.tokens(), vocab, min(words, self.vocab_size))
+        return count_cells(pair_occurrences(ids, self.total_tokens - 1, self.window, self.block))
+
+    def largest_cells(self, k: int, words: int = FREQUENT_WORDS) -> DataFrame:
+        """The cells that are no smaller than the ``k``-th largest one, without the rest of the matrix.
+
+        One occurrence of a word meets at most ``window - 1`` tokens on either side, so no cell
+        exceeds ``2 * (window - 1)`` times the count of its rarer word.  Cells between frequent
+        words come first; their ``k``-th largest shows which words can be in a cell as large.
+        Only if there are more of those is a second pass needed, over exactly these words."""
+        while True:
+            cells = cut(self.cells_among(words))
+            largest = cells.orderBy(F.desc("x")).limit(k).agg(F.count("*").alias("n"), F.min("x").alias("x")).first()
+            least = largest["x"] if largest["n"] == k else 1
+            able = self.vocab.where(2 * (self.window - 1) * F.col("n") >= least).count()
+            if able <= words:
+                return cells.where(F.col("x") >= least)
+            words = able
+
     def write(self, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, str]:
         """Write vocabulary and matrix, and return both, read back.  They are named as the
         tables of a data folder, so training can start from ``out_dir``."""

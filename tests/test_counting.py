@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,46 @@ def test_text_files_become_numbered_lines(spark, tmp_path):
     assert len(rows) == 41
     assert all(r.line == f"line {r.line_no} of a" for r in rows if r.file_id == 1)
     assert [r.line for r in rows if r.file_id == 2] == ["first b", "second b"]
+
+
+def random_lines(spark, seed, n_lines):
+    """Lines of short words, of which a few are frequent."""
+    rng = random.Random(seed)
+    words = ["aa", "bb", "cc", "dd", "ee", "ff", "gg", "hh", "x1", ""]
+    pick = lambda: words[min(int(rng.expovariate(0.5)), len(words) - 1)]
+    return lines_frame(spark, [(k % 5, k, " ".join(pick() for _ in range(rng.randrange(12)))) for k in range(n_lines)])
+
+
+def test_largest_cells_equal_those_of_the_whole_matrix(spark):
+    job = CorpusCount(random_lines(spark, 1, 60), min_count=2, window=4)
+    cells = [tuple(r) for r in job.matrix.collect()]
+    for k in (1, 5, 1000):
+        least = sorted((x for *_, x in cells), reverse=True)[: k][-1] if k <= len(cells) else 1
+        for words in (1, 3, 100):
+            got = sorted(tuple(r) for r in job.largest_cells(k, words).collect())
+            assert got == sorted(c for c in cells if c[2] >= least)
+
+
+def test_largest_cells_leave_rare_words_out(spark, data_root):
+    job = counting.corpus(spark, f"{data_root}/sf0.01")
+    least = min(r.x for r in job.largest_cells(20).collect())
+    able = job.vocab.where(2 * (job.window - 1) * F.col("n") >= least).count()
+    # the pairs that are counted lie between these words only
+    assert job.cells_among(max(able, 1024)).count() < 0.5 * job.matrix.count()
+
+
+def test_collections_count_as_if_each_were_alone(spark):
+    lines = CorpusCount(random_lines(spark, 2, 80), min_count=2, window=4).lines
+    # one collection bears the name of the whole; files 3 and 4 have none
+    names = {0: "news", 1: "all", 2: "news"}
+    of_file = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    tagged = lines.withColumn("collection", of_file[F.col("file_id").cast("int")])
+    got = sorted(tuple(r) for r in corpus_reports.compare_collections(tagged, 2, 4).collect())
+    want = []
+    for name, part in [("all", tagged), ("all", tagged.where("collection = 'all'")), ("news", tagged.where("collection = 'news'"))]:
+        job = CorpusCount(part.drop("collection"), 2, 4, clean=True)
+        xs = [r.x for r in job.matrix.collect()]
+        want.append((name, part.count(), job.total_tokens, job.vocab_size, len(xs), sum(xs)))
+    assert got == sorted(want)
+    empty = corpus_reports.compare_collections(tagged.where("false"), 2, 4).collect()
+    assert [tuple(r) for r in empty] == [("all", 0, 0, 0, 0, 0)]
