@@ -30,8 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cooc_embed.llm.tables import components, join_small, text_code
+from cooc_embed.llm.tables import code_filter, components, join_small, passes, text_code
 from cooc_embed.llm.wordhash import WordHasher, longs, mix, nested, sequence_codes, texts
+from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.workspace import cut
 
 WORDS = 5
@@ -41,6 +42,8 @@ LOW, SHARED = 32, 4
 ROUNDS = 4
 #: Longs of 64 parity bits for each set.
 PARITY = 8
+#: Slots, as a power of two, of the filter for cells that several sets have (16 MB).
+FILTER_BITS = 27
 
 
 def shingles(hasher: WordHasher, text: np.ndarray, length: int) -> np.ndarray:
@@ -100,13 +103,26 @@ def sketch(members: np.ndarray) -> dict[int, np.ndarray]:
     return found
 
 
-def sketch_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cell_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for code, members in zip(batch.column("set_code").to_pylist(), batch.column("members")):
-            values = members.values.to_numpy().view(np.uint64)
-            for band, cells in sketch(values).items():
-                same = [pa.array(np.full(len(cells), x, np.int64)) for x in (code, len(values), band)]
-                yield pa.RecordBatch.from_arrays([longs(cells), *same], ["cell", "node", "size", "band"])
+        for members in batch.column("members"):
+            for cells in sketch(members.values.to_numpy().view(np.uint64)).values():
+                yield pa.RecordBatch.from_arrays([longs(cells)], ["cell"])
+
+
+def sketch_kernel(repeated):
+    """Sets -> those of their cells that may occur in other sets, and how many are filled."""
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for code, members in zip(batch.column("set_code").to_pylist(), batch.column("members")):
+                values = members.values.to_numpy().view(np.uint64)
+                for band, cells in sketch(values).items():
+                    found = cells[passes(repeated.value, cells)]
+                    same = [pa.array(np.full(len(found), x, np.int64)) for x in (code, len(values), band, len(cells))]
+                    yield pa.RecordBatch.from_arrays([longs(found), *same], ["cell", "node", "size", "band", "filled"])
+
+    return kernel
 
 
 def parity_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +161,18 @@ def _open_rows(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     """``(node, component)`` for the sets ``(set_code, members)`` that link with others."""
-    cells = cut(sets.mapInArrow(sketch_kernel, "cell long, node long, size long, band long"))
-    cells = cells.join(cells.groupBy("cell").agg(F.count("*").alias("n")), "cell")
-    rarest = F.row_number().over(Window.partitionBy("node", "band").orderBy("n", "cell"))
+    # most cells belong to one set; those are counted, but never joined or sorted
+    repeated = cut(sets.mapInArrow(cell_kernel, "cell long").groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"))
+    may_repeat = sets.sparkSession.sparkContext.broadcast(code_filter(repeated.select("cell"), FILTER_BITS))
+    cells = sets.mapInArrow(sketch_kernel(may_repeat), "cell long, node long, size long, band long, filled long")
+    cells = cells.join(broadcast_if_small(repeated, repeated.count(), 32), "cell")
+    of_set = Window.partitionBy("node", "band")
+    alone = F.col("filled") - F.count("*").over(of_set)
+    rarest = alone + F.row_number().over(of_set.orderBy("n", "cell"))
     may_differ = F.floor(F.col("size") * (100 - percent) / percent)
     # what copies were made from has the most cells in common with others
-    common = F.avg("n").over(Window.partitionBy("node", "band"))
-    cells = cells.withColumn("place", rarest).withColumn("common", common).where((F.col("place") <= may_differ + 1) & (F.col("n") > 1))
+    common = (F.sum("n").over(of_set) + alone) / F.col("filled")
+    cells = cells.withColumn("place", rarest).withColumn("common", common).where(F.col("place") <= may_differ + 1)
     cells = cut(cells.select("cell", "node", "size", "common"))
     parity = [f"p{k}" for k in range(PARITY)]
     bits = cut(sets.mapInArrow(parity_kernel, "node long, " + ", ".join(f"{p} long" for p in parity)))
