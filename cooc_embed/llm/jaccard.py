@@ -42,7 +42,7 @@ LOW, SHARED = 32, 4
 ROUNDS = 4
 #: Longs of 64 parity bits for each set.
 PARITY = 8
-#: Slots, as a power of two, of the filter for cells that several sets have (16 MB).
+#: Slots, as a power of two, of the filters for repeated cells and for sets to compare (16 MB).
 FILTER_BITS = 27
 
 
@@ -138,8 +138,22 @@ def parity_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def chosen_kernel(wanted):
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(wanted.value, batch.column("set_code").to_numpy().view(np.uint64))))
+
+    return kernel
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``(a, b)`` whose sets are similar enough, by their exact intersection."""
+    """Those of ``(a, b)`` whose sets are similar enough, by their exact intersection.
+
+    Only sets that occur in a pair are shuffled."""
+    pairs = cut(pairs)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    wanted = sets.sparkSession.sparkContext.broadcast(code_filter(nodes, FILTER_BITS))
+    sets = sets.mapInArrow(chosen_kernel(wanted), "set_code long, members array<long>")
     one = sets.select(F.col("set_code").alias("a"), F.col("members").alias("of_a"))
     two = sets.select(F.col("set_code").alias("b"), F.col("members").alias("of_b"))
     common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
