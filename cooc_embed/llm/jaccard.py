@@ -1,29 +1,28 @@
-"""Groups of documents with similar word sequences, by a join on parity sketches.
+"""Groups of documents with similar word sequences, by a join on sketches of their sets.
 
 A document's set holds its distinct sequences of five words.  Two documents link when
 their sets have a Jaccard similarity of at least 0.8; groups are what links connect.
 
-A sketch deals the members of a set into cells and keeps the XOR of the codes in each,
-so a cell differs only if a member differs, and the number of cells that differ is a
-lower bound of the symmetric difference.  Linked sets differ in at most a quarter of the
-members of either.  Each size band has enough cells that many more than that are filled,
-so (pigeonhole) linked sets agree in a filled cell even if each keeps only its rarest
-cells, one more than may differ.  A join on those finds every link, and cells that hold
-a common passage drop out.
-
-Before that join, equal sets become one, and sets of which too few of the 32 lowest
-codes occur elsewhere are left alone: that would miss a link once in 10^11.  Of each cell
-one set becomes the leader.  Sets are first compared with their leaders only, in rounds:
-each set keeps one link a round, so groups of copies join up without their pairs being
-listed.  At last, sets that have a leader in common and are still in different groups are
-compared pair by pair.  Similar sets share many cells but few leaders, so a pair comes up
-a few times at most.  In both steps a short sketch of parity bits rules out most pairs
-before their sets are compared.
+Members are known by codes that are as good as random, so the lowest codes of a set are a
+fair draw from it, and of two linked sets the same draw: at least 8 of the 32 lowest codes
+are common to both, and 27 of the 64 lowest, but for one link in 10^11.  Sets of which too
+few of the lowest codes occur elsewhere are therefore left alone.  The others are joined on
+their 64 lowest codes, however large they are, and of those each needs only its rarest:
+with all that linked sets may lack and one more, they still have one in common.  Codes that
+come from a common passage drop out.
+
+Equal sets become one before that join.  Of each code one set becomes the leader.  Sets are
+first compared with their leaders only, in rounds: each set keeps one link a round, so groups
+of copies join up without their pairs being listed.  At last, sets that have a leader in
+common and are still in different groups are compared pair by pair.  Similar sets share many
+codes but few leaders, so a pair comes up a few times at most.  In both steps parity bits rule
+out most pairs before their sets are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +35,15 @@ from cooc_embed.operators.joins import broadcast_if_small
 from cooc_embed.workspace import cut
 
 WORDS = 5
-#: Low codes kept of each set, and the part of them that has to occur elsewhere.
-LOW, SHARED = 32, 4
+#: Lowest codes that decide whether a set may link with any, and that it is joined on.
+LOW, CELLS = 32, 64
+#: The part of all links that may be missed.
+MISSED = 1e-11
 #: Rounds of comparisons with leaders, at most; they end early once they join up little.
 ROUNDS = 4
 #: Longs of 64 parity bits for each set.
 PARITY = 8
-#: Slots, as a power of two, of the filters for repeated cells and for sets to compare (16 MB).
+#: Slots, as a power of two, of the filter for sets to compare (16 MB).
 FILTER_BITS = 27
 
 
@@ -82,59 +83,33 @@ def member_kernel(length: int):
     return kernel
 
 
-def sketch(members: np.ndarray) -> dict[int, np.ndarray]:
-    """The filled cells of a set by size band, place and band folded into their codes.
+def least_shared(lowest: int, percent: int) -> int:
+    """How many of their ``lowest`` lowest codes two linked sets have in common at least."""
+    part, missed = percent / 100, 0.0
+    for n in range(lowest + 1):
+        missed += comb(lowest, n) * part**n * (1 - part) ** (lowest - n)
+        if missed > MISSED:
+            return max(n, 1)
+    return lowest
 
-    Bands double in size.  A pair belongs to the band of its smaller set, so a set that
-    may have a smaller partner in the band below appears there too."""
-    n, found = len(members), {}
-    band = max(5, int(n).bit_length())
-    for b in [band] if band == 5 or 0.8 * n > 2 ** (band - 1) else [band - 1, band]:
-        if b == 5:  # fewer than 32 members: each has a cell of its own
-            found[b] = mix(members + np.uint64(b))
-            continue
-        cells = np.uint64(2**b)
-        cell = mix(members + np.uint64(b)) % cells
-        order = np.argsort(cell, kind="stable")
-        cell = cell[order]
-        first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-        folded = np.bitwise_xor.reduceat(mix(members[order]), first)
-        found[b] = mix(folded + mix(cell[first] * np.uint64(64) + np.uint64(b)))
-    return found
-
-
-def cell_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for members in batch.column("members"):
-            for cells in sketch(members.values.to_numpy().view(np.uint64)).values():
-                yield pa.RecordBatch.from_arrays([longs(cells)], ["cell"])
 
+def sketch(members: np.ndarray) -> dict[str, np.ndarray]:
+    """The lowest codes of a set, and for each bit whether an odd number of members fall on it."""
+    slot = mix(members) % np.uint64(64 * PARITY)
+    bits = np.bincount(slot.astype(np.int64), minlength=64 * PARITY) & 1
+    return {"cells": members[:CELLS], "parity": np.packbits(bits.astype(np.uint8)).view(np.uint64)}
 
-def sketch_kernel(repeated):
-    """Sets -> those of their cells that may occur in other sets, and how many are filled."""
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for code, members in zip(batch.column("set_code").to_pylist(), batch.column("members")):
-                values = members.values.to_numpy().view(np.uint64)
-                for band, cells in sketch(values).items():
-                    found = cells[passes(repeated.value, cells)]
-                    same = [pa.array(np.full(len(found), x, np.int64)) for x in (code, len(values), band, len(cells))]
-                    yield pa.RecordBatch.from_arrays([longs(found), *same], ["cell", "node", "size", "band", "filled"])
 
-    return kernel
-
-
-def parity_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets -> for each bit, whether an odd number of members fall on it."""
+def sketch_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bits = np.zeros((batch.num_rows, 64 * PARITY), np.uint8)
-        for row, members in zip(bits, batch.column("members")):
-            slot = mix(members.values.to_numpy().view(np.uint64)) % np.uint64(64 * PARITY)
-            row[:] = np.bincount(slot.astype(np.int64), minlength=64 * PARITY) & 1
-        packed = np.packbits(bits, axis=1).view(np.uint64)
+        if not batch.num_rows:
+            continue
+        found = [sketch(members.values.to_numpy().view(np.uint64)) for members in batch.column("members")]
+        parity = np.stack([one["parity"] for one in found])
+        size = batch.column("members").value_lengths().cast(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("set_code"), *(longs(packed[:, k]) for k in range(PARITY))], ["node", *(f"p{k}" for k in range(PARITY))]
+            [batch.column("set_code"), size, nested([one["cells"] for one in found]), *(longs(parity[:, k]) for k in range(PARITY))],
+            ["node", "size", "cells", *(f"p{k}" for k in range(PARITY))],
         )
 
 
@@ -175,21 +150,20 @@ def _open_rows(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     """``(node, component)`` for the sets ``(set_code, members)`` that link with others."""
-    # most cells belong to one set; those are counted, but never joined or sorted
-    repeated = cut(sets.mapInArrow(cell_kernel, "cell long").groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"))
-    may_repeat = sets.sparkSession.sparkContext.broadcast(code_filter(repeated.select("cell"), FILTER_BITS))
-    cells = sets.mapInArrow(sketch_kernel(may_repeat), "cell long, node long, size long, band long, filled long")
+    parity = [f"p{k}" for k in range(PARITY)]
+    sketches = cut(sets.mapInArrow(sketch_kernel, "node long, size long, cells array<long>, " + ", ".join(f"{p} long" for p in parity)))
+    bits = sketches.drop("cells")
+    cells = sketches.select("node", F.size("cells").alias("filled"), F.explode("cells").alias("cell"))
+    repeated = cut(cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"))
     cells = cells.join(broadcast_if_small(repeated, repeated.count(), 32), "cell")
-    of_set = Window.partitionBy("node", "band")
+    of_set = Window.partitionBy("node")
     alone = F.col("filled") - F.count("*").over(of_set)
     rarest = alone + F.row_number().over(of_set.orderBy("n", "cell"))
-    may_differ = F.floor(F.col("size") * (100 - percent) / percent)
-    # what copies were made from has the most cells in common with others
+    shared = F.greatest(F.floor(F.col("filled") * least_shared(CELLS, percent) / CELLS), F.lit(1))
+    # what copies were made from has the most codes in common with others
     common = (F.sum("n").over(of_set) + alone) / F.col("filled")
-    cells = cells.withColumn("place", rarest).withColumn("common", common).where(F.col("place") <= may_differ + 1)
-    cells = cut(cells.select("cell", "node", "size", "common"))
-    parity = [f"p{k}" for k in range(PARITY)]
-    bits = cut(sets.mapInArrow(parity_kernel, "node long, " + ", ".join(f"{p} long" for p in parity)))
+    cells = cells.withColumn("place", rarest).withColumn("common", common).where(F.col("place") <= F.col("filled") - shared + 1)
+    cells = cut(cells.select("cell", "node", "common"))
     # bits that differ come from as many members that differ, at least
     distance = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_b"))) for p in parity), F.lit(0))
     fits = (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")) & (
@@ -202,7 +176,7 @@ def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
         # at first the set with most in common leads, later another one each time
         order = F.struct(F.xxhash64(F.lit(turn), "node") if turn else -F.col("common"), "node")
         leaders = rows.groupBy("cell").agg(F.min(order)["node"].alias("leader"))
-        led = cut(rows.join(leaders, "cell").select("leader", "node", "size", "component").distinct().join(bits, "node"))
+        led = cut(rows.join(leaders, "cell").select("leader", "node", "component").distinct().join(bits, "node"))
         if turn == ROUNDS:
             break
         heads = other(led.where("node = leader"))
@@ -237,7 +211,7 @@ def similar_documents(documents: DataFrame, length: int = WORDS, percent: int =
     elsewhere = low.groupBy("code").count().where("count > 1").select("code")
     near = (
         low.join(elsewhere, "code").groupBy("set_code").count()
-        .join(classes, "set_code").where(F.col("count") * SHARED >= F.least("n", F.lit(LOW))).select("set_code", "first.*")
+        .join(classes, "set_code").where(F.col("count") * LOW >= F.least("n", F.lit(LOW)) * least_shared(LOW, percent)).select("set_code", "first.*")
     )
     chosen = join_small(rows, cut(near), ["doc_id", "text_code"], "inner", 32)
     sets = chosen.select("set_code", "text").mapInArrow(member_kernel(length), "set_code long, members array<long>")

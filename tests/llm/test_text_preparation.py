@@ -136,6 +136,12 @@ def test_sketch_cells_bound_the_difference():
         assert shared and any(len(one[band]) - len(np.intersect1d(one[band], two[band])) <= differ for band in shared)
 
 
+def test_sketches_of_large_sets_are_no_larger():
+    draw = np.random.default_rng(0)
+    sizes = [sum(len(part) for part in jaccard.sketch(np.unique(draw.integers(1, 2**63, n).astype(np.uint64))).values()) for n in (100, 10_000)]
+    assert sizes[0] == sizes[1]
+
+
 def test_contaminated_finds_reordered_passages(spark, nothing):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon"
     words = item.split()
