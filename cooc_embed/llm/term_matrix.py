@@ -144,8 +144,8 @@ def term_matrix(documents: DataFrame, text: str = "text", shard_bytes: int = SHA
     kept = ", ".join(f"`{name}`: {kind}" for name, kind in rows.dtypes if name != "__text")
     matrix = f"shard long, documents array<struct<{kept}>>, row_end array<int>"
     shards = rows.mapInArrow(shard_kernel(shard_bytes), f"{matrix}, place array<int>, n array<int>, words array<string>, codes array<long>")
-    shards = cut(shards, "zstd")
-    ids = cut(number_words(shards), "zstd")
+    shards = cut(shards, "zstd", large_rows=True)
+    ids = cut(number_words(shards), "zstd", large_rows=True)
     dictionary = shards.select("shard", "words").join(ids, "shard").select(F.inline(F.arrays_zip("word_id", "words"))).distinct()
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,17 +37,23 @@ def new_output_dir(spark: SparkSession, job: str, root: str | None = None) -> st
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut(df: DataFrame, compression: str = "snappy") -> DataFrame:
+#: For tables whose rows hold megabytes each.  Parquet is written and read a row group at a
+#: time, and by default looks at a group's size only after a hundred rows.
+LARGE_ROWS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def cut(df: DataFrame, compression: str = "snappy", large_rows: bool = False) -> DataFrame:
     """Materialise ``df`` as Parquet in the checkpoint folder and read it back.
 
     Used wherever a result is read more than once or a loop would otherwise grow
     its plan.  The table is computed once (an eager RDD checkpoint would compute
     it twice unless cached), lives on the shared checkpoint folder, and so
-    survives the loss of executors.  For large tables "zstd" takes less room.
+    survives the loss of executors.  For large tables "zstd" takes less room; with
+    ``large_rows`` a task holds a few rows at a time, however many it writes or reads.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path, compression=compression)
+    df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 

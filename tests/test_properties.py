@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 
+import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cooc_embed.functions.text import token_array
 from cooc_embed.operators.ordering import dense_index, grouped_running, running_offsets
+from cooc_embed.workspace import cut
 
 
 def python_tokens(line):
@@ -64,3 +66,11 @@ def test_grouped_running_minimum(spark, values, parts):
     for g, k, v in rows:
         later = [v2 for g2, k2, v2 in rows if g2 == g and k2 > k]
         assert got[k] == (min(later) if later else None)
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    rows = spark.range(0, 60, 1, 1).select("id", F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda k: F.xxhash64("id", k)).alias("codes"))
+    stored = cut(rows, "zstd", large_rows=True)
+    (path,) = stored.inputFiles()
+    assert pq.ParquetFile(path.removeprefix("file://")).num_row_groups > 2
+    assert stored.where(F.size("codes") == 100_000).count() == 60
