@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
@@ -10,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cooc_embed.functions.text import token_array
-from cooc_embed.operators.ordering import dense_index, grouped_running, running_offsets
+from cooc_embed.operators.cooccurrence import partial_cells
+from cooc_embed.operators.ordering import dense_index, grouped_running, place_within, running_offsets
 from cooc_embed.workspace import cut
 
 
@@ -74,3 +77,26 @@ def test_large_rows_are_stored_in_small_groups(spark):
     (path,) = stored.inputFiles()
     assert pq.ParquetFile(path.removeprefix("file://")).num_row_groups > 2
     assert stored.where(F.size("codes") == 100_000).count() == 60
+
+
+def test_partial_counts_equal_pair_rows(spark):
+    """Made-up token positions with gaps, in two corpora, counted a few tokens at a time."""
+    draw = random.Random(5)
+    tokens = [(c, p, draw.randrange(6) * 10**10) for c in (0, 1) for p in range(300) if draw.random() < 0.7]
+    want = Counter()
+    for c, p, word in tokens:
+        for other_c, q, other in tokens:
+            if c == other_c and p < q <= p + 4 and p + 4 <= 299 and word != other:
+                want[c, max(word, other), min(word, other)] += 1
+    ids = spark.createDataFrame(tokens, "c long, pos long, word_id long")
+    parts = partial_cells(ids, 5, 16, F.col("pos") + 4 <= 299, F.col("c"), most=20)
+    got = parts.groupBy("corpus", "word_i", "word_j").agg(F.sum("x")).collect()
+    assert {tuple(r)[:3]: r[3] for r in got} == want
+
+
+def test_places_within_groups_sort_the_rows_once(spark):
+    rows = spark.createDataFrame([(g, v) for g in (1, 2) for v in (5, 3, 9)], "g long, v long")
+    placed = place_within(rows, "g", ["v"])
+    assert sorted(tuple(r) for r in placed.select("g", "v", "place").collect()) == [(g, v, k) for g in (1, 2) for k, v in enumerate((3, 5, 9))]
+    plan = placed._jdf.queryExecution().sparkPlan().toString()
+    assert len([line for line in plan.splitlines() if "Window [" in line and "[v#" in line]) == 1
