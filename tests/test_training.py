@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -11,6 +12,10 @@ import pytest
 from cooc_embed.operators import blocks as bl
 from cooc_embed.operators import training as tr
 from cooc_embed.operators.objective import with_weights
+from cooc_embed.plans import training
+from cooc_embed.schemas import TRAIN_RUNS
+
+STARTED = datetime(2020, 1, 1)
 
 
 def frames(spark):
@@ -138,3 +143,44 @@ def test_divergence_raises(spark):
         tr.train(cells, huge, tr.TrainParams(dim=2, fraction=1.0, iterations=2))
     _, _, diverged = tr.train(cells, huge, tr.TrainParams(dim=2, fraction=1.0, iterations=2), fail_on_divergence=False)
     assert diverged
+
+
+@pytest.fixture
+def saved(spark, tmp_path):
+    """A folder with a dictionary and a matrix of six words, and two saved runs, one of which lacks a word."""
+    vocab = [("ab", 0), ("cd", 1), ("ef", 2), ("gh", 3), ("ij", 5), ("kl", 8)]
+    ids = [k for _, k in vocab]
+    cells = [(i, j, 3 + 5 * i + j) for i in ids for j in ids if j < i]
+    vectors = [(run, k, [0.1 * k + d for d in range(dim)], 0.5) for run, dim in ((1, 2), (2, 3)) for k in ids if (run, k) != (2, 8)]
+    tables = {
+        "saved_vocab": (vocab, "word string, word_id bigint"),
+        "saved_cooc": (cells, "word_i bigint, word_j bigint, x bigint"),
+        "saved_vectors": (vectors, "run_id bigint, word_id bigint, vector array<double>, bias double"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    runs = [(run, None, None, None, 0.1, 0.3, 100.0, 0.75, 15, dim, "finished") for run, dim in ((1, 2), (2, 3))]
+    runs = [tuple(STARTED if c == "started_at" else v for c, v in zip(TRAIN_RUNS.fieldNames(), run)) for run in runs]
+    spark.createDataFrame(runs, TRAIN_RUNS).write.parquet(f"{tmp_path}/train_runs.parquet")
+    return str(tmp_path), cells, vectors
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The turns of the passes over the matrix that training makes."""
+    seen, merge = [], bl.merge_sums
+    monkeypatch.setattr(bl, "merge_sums", lambda blocks, banded, dims, turn, *more: seen.append(turn) or merge(blocks, banded, dims, turn, *more))
+    return seen
+
+
+def test_step_sizes_share_each_pass(spark, saved, passes):
+    steps = (0.3, 1e200, 0.1)
+    got = {r.step_size: r for r in training.step_size_sweep(spark, saved[0], steps, dim=3, iterations=3, fraction=0.6).collect()}
+    assert passes == [0, 1, 2]
+    assert got[1e200].diverged and got[1e200].final_cost is None
+    inputs = training.SavedInputs(spark, saved[0])
+    for step in (0.3, 0.1):  # as if trained alone
+        params = tr.TrainParams(dim=3, iterations=3, fraction=0.6, step_size=step)
+        _, history, _ = tr.train(inputs.cells, tr.init_model(inputs.vocab, 3), params)
+        assert not got[step].diverged
+        assert np.allclose([got[step].initial_cost, got[step].final_cost], [history[0].cost, history[-1].cost], rtol=1e-12)
