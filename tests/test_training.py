@@ -184,3 +184,10 @@ def test_step_sizes_share_each_pass(spark, saved, passes):
         _, history, _ = tr.train(inputs.cells, tr.init_model(inputs.vocab, 3), params)
         assert not got[step].diverged
         assert np.allclose([got[step].initial_cost, got[step].final_cost], [history[0].cost, history[-1].cost], rtol=1e-12)
+
+
+def test_vector_sizes_share_each_pass(spark, saved, passes):
+    sizes = (2, 4, 3)
+    rows = training.choose_vector_size(spark, saved[0], sizes, iterations=2).collect()
+    assert passes == [0, 1]
+    assert [r.dim for r in rows] == [2, 4, 3] and not any(r.diverged for r in rows)
