@@ -45,37 +45,3 @@ def cost_kernel(dim: int):
             yield pa.RecordBatch.from_arrays([pa.array([cost]), pa.array([n], type=pa.int64())], names=["cost", "cells"])
 
     return run
-
-
-def run_cost_kernel():
-    """Cells with parameters of several runs (vectors of any length) ->
-    (run_id, cost, cells) per run and batch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            n = b.num_rows
-            if n == 0:
-                continue
-            runs = b.column("run_id").to_numpy()
-            vi_col, vj_col = b.column("v_i"), b.column("v_j")
-            lengths = np.diff(vi_col.offsets.to_numpy())
-            base = (
-                b.column("b_i").to_numpy() + b.column("b_j").to_numpy() - b.column("log_x").to_numpy()
-            )
-            weight = b.column("weight").to_numpy()
-            loss = np.zeros(n)
-            for dim in np.unique(lengths):
-                rows = np.nonzero(lengths == dim)[0]
-                take = pa.array(rows)
-                vi = _matrix(vi_col.take(take), len(rows), int(dim))
-                vj = _matrix(vj_col.take(take), len(rows), int(dim))
-                r = np.einsum("ij,ij->i", vi, vj) + base[rows]
-                loss[rows] = weight[rows] * r * r
-            uniq, inv = np.unique(runs, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(uniq, type=pa.int64()), pa.array(np.bincount(inv, weights=loss)),
-                 pa.array(np.bincount(inv).astype(np.int64))],
-                names=["run_id", "cost", "cells"],
-            )
-
-    return run

@@ -191,3 +191,16 @@ def test_vector_sizes_share_each_pass(spark, saved, passes):
     rows = training.choose_vector_size(spark, saved[0], sizes, iterations=2).collect()
     assert passes == [0, 1]
     assert [r.dim for r in rows] == [2, 4, 3] and not any(r.diverged for r in rows)
+
+
+def test_cost_of_runs_joins_no_vector_to_a_cell(spark, saved):
+    data_dir, cells, vectors = saved
+    table = training.total_cost(spark, data_dir)
+    got = {r.run_id: r for r in table.collect()}
+    for run in (1, 2):
+        model = {k: (np.array(v), b) for r, k, v, b in vectors if r == run}
+        known = [(i, j, x) for i, j, x in cells if i in model and j in model]
+        want = sum(min(x / 100, 1) ** 0.75 * (model[i][0] @ model[j][0] + model[i][1] + model[j][1] - math.log(x)) ** 2 for i, j, x in known)
+        assert (got[run].cells_used, got[run].cells_skipped) == (len(known), len(cells) - len(known))
+        assert abs(got[run].cost - want) < 1e-9 * want and abs(got[run].cost_per_word - want / 6) < 1e-9 * want
+    assert "word_j" not in table._jdf.queryExecution().executedPlan().toString()
