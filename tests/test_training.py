@@ -204,3 +204,16 @@ def test_cost_of_runs_joins_no_vector_to_a_cell(spark, saved):
         assert (got[run].cells_used, got[run].cells_skipped) == (len(known), len(cells) - len(known))
         assert abs(got[run].cost - want) < 1e-9 * want and abs(got[run].cost_per_word - want / 6) < 1e-9 * want
     assert "word_j" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_models_do_not_pass_through_the_driver(spark, saved, monkeypatch):
+    inputs = training.SavedInputs(spark, saved[0])
+    start, params = tr.init_model(inputs.vocab, 3), tr.TrainParams(dim=3, iterations=3, fraction=0.6, step_size=0.1)
+    runs = []
+    for limit in (1 << 26, 6 * bl.word_bytes((3,))):  # twice the model is within the first limit only
+        monkeypatch.setattr(bl, "broadcast_limit", lambda _: limit)
+        blocks = bl.block_cells(with_weights(inputs.cells), 6, [], band_words=2)
+        assert bl.sends_model(blocks, (3,)) == (limit == 1 << 26)
+        model, history, _ = tr.train(inputs.cells, start, params, band_words=2)
+        runs.append(([r.vector for r in model.orderBy("word_id").collect()], [r.cost for r in history]))
+    assert np.allclose(runs[0][0], runs[1][0], rtol=1e-12) and np.allclose(runs[0][1], runs[1][1], rtol=1e-12)
