@@ -172,3 +172,14 @@ def test_collections_count_as_if_each_were_alone(spark):
     assert got == sorted(want)
     empty = corpus_reports.compare_collections(tagged.where("false"), 2, 4).collect()
     assert [tuple(r) for r in empty] == [("all", 0, 0, 0, 0, 0)]
+
+
+def test_words_in_no_cell_shuffles_words_not_cells(spark):
+    from cooc_embed.plans.counting import words_in_no_cell
+
+    vocab = spark.createDataFrame([("ab", 0), ("cd", 1), ("ef", 2), ("gh", 3)], "word string, word_id long")
+    matrix = spark.range(0, 50_000, 1, 4).selectExpr("1 + id % 2 AS word_i", "0L AS word_j", "1L AS x")
+    lonely = words_in_no_cell(vocab, matrix)
+    assert [r.word for r in lonely.collect()] == ["gh"]
+    plan = lonely._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("Generate")
