@@ -6,13 +6,14 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cooc_embed.functions.text import token_array
-from cooc_embed.operators.cooccurrence import partial_cells
+from cooc_embed.operators.cooccurrence import count_cells, merge_kernel, partial_cells
 from cooc_embed.operators.ordering import dense_index, grouped_running, place_within, running_offsets
 from cooc_embed.workspace import cut
 
@@ -94,6 +95,28 @@ def test_partial_counts_equal_pair_rows(spark):
     assert {tuple(r)[:3]: r[3] for r in got} == want
 
 
+def test_counts_are_added_to_a_saved_matrix(spark):
+    """Made-up tokens with ids far apart; two saved cells occur in them, one does not."""
+    draw = random.Random(6)
+    tokens = [(p, draw.choice((0, 7, 2**61))) for p in range(2500) if draw.random() < 0.8]
+    word, want = dict(tokens), Counter({(7, 0): 5, (2**61, 7): 1, (9, 8): 2})
+    saved = spark.createDataFrame([(*pair, x) for pair, x in want.items()], "word_i long, word_j long, x long")
+    for p, one in tokens:
+        for two in (word.get(q) for q in range(p + 1, p + 5) if p + 4 <= 2499):
+            if two is not None and one != two:
+                want[max(one, two), min(one, two)] += 1
+    ids = spark.createDataFrame(tokens, "pos long, word_id long")
+    cells = count_cells(ids, 2499, 5, saved=saved, saved_size=3)
+    assert sorted(tuple(r) for r in cells.collect()) == sorted((*pair, x) for pair, x in want.items())
+
+
+def test_counts_of_a_part_are_added_up_in_steps():
+    row = lambda part, i, x: pa.RecordBatch.from_pylist([{"part": part, "word_i": i, "word_j": [0] * len(i), "x": x}])
+    rows = [row(0, [3, 1], [1, 1]), row(0, [3, 2], [4, 1]), row(0, [1], [7]), row(2, [3], [9])]
+    got = [tuple(r.values()) for batch in merge_kernel(most=2)(iter(rows)) for r in batch.to_pylist()]
+    assert got == [(1, 0, 8), (2, 0, 1), (3, 0, 5), (3, 0, 9)]
+
+
 def test_places_within_groups_sort_the_rows_once(spark):
     rows = spark.createDataFrame([(g, v) for g in (1, 2) for v in (5, 3, 9)], "g long, v long")
     placed = place_within(rows, "g", ["v"])
