@@ -217,3 +217,9 @@ def test_large_models_do_not_pass_through_the_driver(spark, saved, monkeypatch):
         model, history, _ = tr.train(inputs.cells, start, params, band_words=2)
         runs.append(([r.vector for r in model.orderBy("word_id").collect()], [r.cost for r in history]))
     assert np.allclose(runs[0][0], runs[1][0], rtol=1e-12) and np.allclose(runs[0][1], runs[1][1], rtol=1e-12)
+
+
+def test_a_larger_matrix_sends_no_larger_model(spark):
+    """A model passes through the driver in each iteration, so its size alone decides."""
+    blocks = bl.Blocks(spark.range(1), 20_000, 3, 10**9)
+    assert not bl.sends_model(blocks, (50,)) and bl.sends_model(bl.Blocks(blocks.cells, 5_000, 1, 10), (50,))
