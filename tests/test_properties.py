@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cooc_embed.functions.text import token_array
-from cooc_embed.operators.cooccurrence import count_cells, merge_kernel, partial_cells
+from cooc_embed.operators.cooccurrence import count_cells, count_crossings, merge_kernel, partial_cells
 from cooc_embed.operators.ordering import dense_index, grouped_running, place_within, running_offsets
 from cooc_embed.workspace import cut
 
@@ -110,6 +110,19 @@ def test_counts_are_added_to_a_saved_matrix(spark):
     assert sorted(tuple(r) for r in cells.collect()) == sorted((*pair, x) for pair, x in want.items())
 
 
+def test_pairs_across_lines_and_files_need_no_row_each(spark):
+    """Made-up tokens, four to a line and ten lines to a file, counted a few at a time."""
+    draw = random.Random(7)
+    tokens = [(p, draw.randrange(5), p // 40, p // 4 % 10) for p in range(2500) if draw.random() < 0.8]
+    at, want = {t[0]: t[1:] for t in tokens}, [0, 0, 0]
+    for p, word, *line in tokens:
+        for other, *other_line in (at[q] for q in range(p + 1, p + 5) if p + 4 <= 2499 and q in at):
+            if word != other:
+                want = [n + more for n, more in zip(want, (1, line != other_line, line[0] != other_line[0]))]
+    ids = spark.createDataFrame(tokens, "pos long, word_id long, file_id long, line_no long")
+    assert list(count_crossings(ids, 2499, 5, most=20).first()) == want
+
+
 def test_counts_of_a_part_are_added_up_in_steps():
     row = lambda part, i, x: pa.RecordBatch.from_pylist([{"part": part, "word_i": i, "word_j": [0] * len(i), "x": x}])
     rows = [row(0, [3, 1], [1, 1]), row(0, [3, 2], [4, 1]), row(0, [1], [7]), row(2, [3], [9])]
