@@ -138,3 +138,21 @@ def test_broadcast_threshold_forms(spark):
             assert broadcast_limit(spark) == limit
     finally:
         spark.conf.set(name, before)
+
+
+def test_streamed_counts_are_kept_once_for_each_cell(spark, tmp_path):
+    from cooc_embed.streaming.jobs import CooccurrenceStream
+
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    # Made-up feed: the same two words in twenty segments, then a later copy that replaces one of them.
+    first = [(1, 1024 * k, "stone river", T0) for k in range(20)]
+    second = [(1, 1024 * 7, "stone bridge", T0 + dt.timedelta(days=1))]
+    for name, rows, kept in (("part-1", first, [20]), ("part-2", second, [-1, 1])):
+        _drop(spark, feed, name, rows)
+        job = CooccurrenceStream(spark, f"{tmp_path}/out", min_count=1)
+        job.run(read_feed(spark, str(feed)))
+        inner = spark.read.parquet(f"{tmp_path}/out/inner")
+        assert sorted(r.x for r in inner.where(inner.batch == inner.agg({"batch": "max"}).first()[0]).collect()) == kept
+    want = CorpusCount(spark.createDataFrame(first + second, schemas.CORPUS_LINES), min_count=1).matrix
+    assert sorted(job.matrix().collect()) == sorted(want.collect())
