@@ -33,7 +33,8 @@ from cooc_embed.workspace import cut
 QUESTION_WORDS = ["a", "b", "c", "expected"]
 
 ROUND = 6
-QUESTION_CHUNK = 256
+#: Questions scored at a time at most, and scores worked out at a time.
+QUESTION_CHUNK, CHUNK_SCORES = 256, 1 << 19
 
 # The per-partition scoring kernels below travel to the Python workers by value,
 # so executors need numpy and pandas but not this package.
@@ -94,6 +95,12 @@ def resolve_questions(questions: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
+def _chunks(questions: int, words: int) -> Iterator[slice]:
+    """Questions whose scores for so many words are held at once: few if there are many words."""
+    step = min(max(CHUNK_SCORES // max(words, 1), 1), QUESTION_CHUNK)
+    return (slice(first, first + step) for first in range(0, questions, step))
+
+
 def _rounded(x: np.ndarray) -> np.ndarray:
     return np.round(x, ROUND)
 
@@ -158,8 +165,7 @@ def _score_summary(block_bc, k: int):
             if pdf.empty:
                 continue
             words, mat, norms = _batch_arrays(pdf)
-            for lo in range(0, len(block["qids"]), QUESTION_CHUNK):
-                sl = slice(lo, lo + QUESTION_CHUNK)
+            for sl in _chunks(len(block["qids"]), len(words)):
                 dist = _distances(mat, norms, block["vc"][sl], block["nc"][sl])
                 score = np.abs(block["target"][sl][None, :] - dist)
                 rs = _rounded(score)
@@ -202,8 +208,7 @@ def _score_all(block_bc):
             if pdf.empty:
                 continue
             words, mat, norms = _batch_arrays(pdf)
-            for lo in range(0, len(block["qids"]), QUESTION_CHUNK):
-                sl = slice(lo, lo + QUESTION_CHUNK)
+            for sl in _chunks(len(block["qids"]), len(words)):
                 dist = _distances(mat, norms, block["vc"][sl], block["nc"][sl])
                 score = np.abs(block["target"][sl][None, :] - dist)
                 rs = _rounded(score)
@@ -309,8 +314,7 @@ def _nearest(block_bc, k: int, single_precision: bool = False):
             if pdf.empty:
                 continue
             words, mat, norms = _batch_arrays(pdf)
-            for lo in range(0, len(block["words"]), QUESTION_CHUNK):
-                sl = slice(lo, lo + QUESTION_CHUNK)
+            for sl in _chunks(len(block["words"]), len(words)):
                 qwords = block["words"][sl]
                 if single_precision:
                     # float32 products pick twice the needed candidates; exact distances decide

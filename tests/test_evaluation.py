@@ -70,3 +70,28 @@ def test_evaluation_queries_match_reference_sql(spark, data_root, folder):
     con = duck(data_dir)
     for name, sql in CASES:
         assert_same_rows(getattr(E, name)(spark, data_dir), con, sql)
+
+
+def test_memory_of_scoring_does_not_grow_with_the_words_of_a_batch():
+    import tracemalloc
+    from types import SimpleNamespace
+
+    import numpy as np
+    import pandas as pd
+
+    from cooc_embed.operators import evaluation as ev
+
+    rng, n = np.random.default_rng(1), 400
+    vectors = rng.random((10_000, 8))
+    words = pd.DataFrame({"word": [f"w{k:05}" for k in range(len(vectors))], "vector": list(vectors), "norm": np.linalg.norm(vectors, axis=1)})
+    rows = [
+        {"question_id": k, "v_c": vectors[k], "n_c": 1.0, "target": 0.5, "expected_distance": 0.2, "expected": f"w{k:05}", "status": "ok"}
+        for k in range(n)
+    ]
+    score = ev._score_summary(SimpleNamespace(value=ev._question_block(rows)), 10)
+    tracemalloc.start()
+    found = sum(len(frame) for frame in score(iter([words])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 11 * n  # ten words and a count for each question
+    assert peak < 64 << 20, peak
