@@ -223,3 +223,20 @@ def test_a_larger_matrix_sends_no_larger_model(spark):
     """A model passes through the driver in each iteration, so its size alone decides."""
     blocks = bl.Blocks(spark.range(1), 20_000, 3, 10**9)
     assert not bl.sends_model(blocks, (50,)) and bl.sends_model(bl.Blocks(blocks.cells, 5_000, 1, 10), (50,))
+
+
+def test_cells_travel_as_bytes_and_keep_their_batches(spark):
+    import numpy as np
+
+    rows = [(i, j, 1.0, float(i)) for i in range(40) for j in range(i)]
+    cells = spark.createDataFrame(rows, "word_i long, word_j long, weight double, log_x double").coalesce(1)
+    blocks = bl.block_cells(cells, 40, [tr.in_batch(1, 0.3), tr.in_batch(2, 0.3)], band_words=20)
+    found = []
+    for row in blocks.cells.collect():
+        at_a, at_b = (np.frombuffer(row[name], np.int32) for name in ("at_a", "at_b"))
+        log_x, turns = np.frombuffer(row.log_x), np.frombuffer(row.turns, np.int64)
+        ends = zip(np.array(row.word_a)[at_a].tolist(), np.array(row.word_b)[at_b].tolist())
+        found += [(max(ab), min(ab), x, turn) for ab, x, turn in zip(ends, log_x.tolist(), turns.tolist())]
+    drawn = [{(r.word_i, r.word_j) for r in tr.sample_batch(cells, t, 0.3).collect()} for t in (1, 2)]
+    assert sorted(found) == sorted((i, j, x, ((i, j) in drawn[0]) + 2 * ((i, j) in drawn[1])) for i, j, _, x in rows)
+    assert blocks.size == len(rows)
