@@ -341,5 +341,7 @@ def count_cells(
 
 
 def add_up(packed: DataFrame, parts: int) -> DataFrame:
-    """Rows of ``PACKED`` with so many parts -> one row (word_i, word_j, x) for each cell."""
-    return packed.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(merge_kernel(), "word_i long, word_j long, x long")
+    """Rows of ``PACKED`` with so many parts -> one row (word_i, word_j, x) for each cell.
+
+    Each task gets one part, so what it holds does not grow with the matrix."""
+    return packed.repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(merge_kernel(), "word_i long, word_j long, x long")

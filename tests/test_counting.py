@@ -183,3 +183,15 @@ def test_words_in_no_cell_shuffles_words_not_cells(spark):
     assert [r.word for r in lonely.collect()] == ["gh"]
     plan = lonely._jdf.queryExecution().sparkPlan().toString()
     assert plan.index("HashAggregate") < plan.index("Generate")
+
+
+def test_each_task_adds_up_one_part_of_the_matrix(spark):
+    from pyspark.sql import functions as F
+
+    from cooc_embed.operators.cooccurrence import add_up, pack_cells
+
+    parts = 16
+    cells = spark.range(4000).select((F.col("id") % 500 + 500).alias("word_i"), (F.col("id") % 500).alias("word_j"), F.lit(1).cast("long").alias("x"))
+    found = add_up(pack_cells(cells, parts), parts).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 500 and all(row.x == 8 for row in found)
+    assert len({row.task for row in found}) == parts
